@@ -1,7 +1,8 @@
 """Dense-vector arithmetic over ``array<double>`` columns.
 
-Sums and counts use plain Spark aggregates on array elements, so they are
-JVM-side and combine map-side before any shuffle.  Distances from every row to
+Per-position sums, means and variances use MLlib's vector summarizer, a
+single JVM aggregate per group that combines map-side before any shuffle
+(far cheaper than one scalar aggregate per position).  Distances from every row to
 a small, parameter-sized set of centres are computed in Arrow batches with
 NumPy, which is the one place where a vectorised kernel beats expression
 evaluation by orders of magnitude (k x d multiply-adds per row).
@@ -9,14 +10,24 @@ evaluation by orders of magnitude (k x d multiply-adds per row).
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
+# The Arrow kernels below are shipped to executors by value, so the tasks
+# need NumPy and pandas there but not a copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def array_literal(values: Sequence[float] | np.ndarray) -> Column:
     """A constant ``array<double>`` column (folded into one literal by Catalyst)."""
@@ -39,19 +50,28 @@ def euclidean_distance(a: Column | str, b: Column | str) -> Column:
     return F.sqrt(squared_distance(a, b))
 
 
-def element_sums(col: str, dim: int) -> Column:
-    """Aggregate: per-position sum of an array column."""
-    return F.array(*[F.sum(F.col(col)[i]) for i in range(dim)])
+def _vec(col: str) -> Column:
+    return array_to_vector(F.col(col))
 
 
-def element_square_sums(col: str, dim: int) -> Column:
+def element_sums(col: str, dim: int | None = None) -> Column:
+    """Aggregate: per-position sum of an array column (MLlib's vector summarizer)."""
+    return vector_to_array(Summarizer.sum(_vec(col)))
+
+
+def element_square_sums(col: str, dim: int | None = None) -> Column:
     """Aggregate: per-position sum of squares of an array column."""
-    return F.array(*[F.sum(F.col(col)[i] * F.col(col)[i]) for i in range(dim)])
+    return F.transform(vector_to_array(Summarizer.normL2(_vec(col))), lambda x: x * x)
 
 
-def element_means(col: str, dim: int) -> Column:
+def element_means(col: str, dim: int | None = None) -> Column:
     """Aggregate: per-position mean of an array column."""
-    return F.array(*[F.avg(F.col(col)[i]) for i in range(dim)])
+    return vector_to_array(Summarizer.mean(_vec(col)))
+
+
+def element_variances(col: str, dim: int | None = None) -> Column:
+    """Aggregate: per-position sample variance (divide by n - 1) of an array column."""
+    return vector_to_array(Summarizer.variance(_vec(col)))
 
 
 def is_finite_vector(col: str, dim: int) -> Column:
@@ -137,3 +157,24 @@ def distances_to_centers(col: Column | str, centers: np.ndarray) -> Column:
         return pd.Series(list(pairwise_distances(x, centers)))
 
     return _dists(F.col(col) if isinstance(col, str) else col)
+
+
+def distance_to_own_center(col: Column | str, cluster: Column | str, centers: np.ndarray, center_ids: Sequence[int]) -> Column:
+    """Distance from each row to the centre of its own cluster (null for an unknown id)."""
+    centers = np.asarray(centers, dtype=float)
+    index = {int(c): i for i, c in enumerate(center_ids)}
+
+    @F.pandas_udf(T.DoubleType())
+    def _dist(vectors: pd.Series, ids: pd.Series) -> pd.Series:
+        if len(vectors) == 0:
+            return pd.Series([], dtype=float)
+        x = stack_vectors(vectors, centers.shape[1])
+        pos = np.array([index.get(int(i), -1) for i in ids.to_numpy()], dtype=np.int64)
+        diff = x - centers[np.maximum(pos, 0)]
+        out = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+        out[pos < 0] = np.nan
+        return pd.Series(out)
+
+    v = F.col(col) if isinstance(col, str) else col
+    c = F.col(cluster) if isinstance(cluster, str) else cluster
+    return _dist(v, c)
