@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.functions.vectors import element_means, element_variances, is_finite_vector
+from cadenza.functions.vectors import array_literal, element_variances, element_means, is_finite_vector
 from cadenza.operators.catalog import strip_spaces
 
 ID = "track_id"
@@ -27,8 +27,9 @@ def value_columns(wide: DataFrame, id_col: str = ID) -> list[str]:
 
 def feature_rows(wide: DataFrame, id_col: str = ID) -> DataFrame:
     """Every row as (track_id, features array<double>), repeats and gaps kept."""
-    cols = value_columns(wide, id_col)
-    return wide.select(F.col(id_col), F.array(*[F.col(c).cast("double") for c in cols]).alias("features"))
+    types = dict(wide.dtypes)
+    cols = [F.col(c) if types[c] == "double" else F.col(c).cast("double") for c in value_columns(wide, id_col)]
+    return wide.select(F.col(id_col), F.array(*cols).alias("features"))
 
 
 def cell_counts(features: DataFrame, dim: int) -> DataFrame:
@@ -83,16 +84,27 @@ def quarantine_rows(wide: DataFrame, id_col: str = ID) -> DataFrame:
 def drop_positions(vectors: DataFrame, positions: Sequence[int], dim: int) -> DataFrame:
     """Remove fixed 0-based positions from every vector, order otherwise kept."""
     drop = set(positions)
-    keep = [i for i in range(dim) if i not in drop]
-    return vectors.withColumn("features", F.array(*[F.col("features")[i] for i in keep]))
+    runs, start = [], None
+    for i in range(dim + 1):
+        kept = i < dim and i not in drop
+        if kept and start is None:
+            start = i
+        elif not kept and start is not None:
+            runs.append((start, i - start))
+            start = None
+    pieces = [F.slice("features", s + 1, n) for s, n in runs]
+    return vectors.withColumn("features", F.concat(*pieces) if pieces else F.array().cast("array<double>"))
 
 
 def standardize(vectors: DataFrame, dim: int) -> DataFrame:
     """Z-score every position with the population deviation; constant positions become 0.
 
     The per-position means and deviations (2 x dim numbers) are computed in one
-    aggregate and applied as constants, so scaling is a narrow projection.
+    aggregate and applied as two constant arrays, so scaling is one narrow
+    projection with no shuffle.
     """
+    if vectors.isEmpty():
+        return vectors
     stats = vectors.agg(
         F.count(F.lit(1)).alias("n"),
         element_means("features", dim).alias("mean"),
@@ -103,13 +115,9 @@ def standardize(vectors: DataFrame, dim: int) -> DataFrame:
     n = int(stats["n"])
     mean = np.asarray(stats["mean"], dtype=float)
     std = np.sqrt(np.maximum(np.asarray(stats["var"], dtype=float) * (n - 1) / n, 0.0))
-    scaled = [
-        ((F.col("features")[i] - F.lit(float(mean[i]))) / F.lit(float(std[i])))
-        if std[i] > 0
-        else F.lit(0.0)
-        for i in range(dim)
-    ]
-    return vectors.withColumn("features", F.array(*scaled))
+    centred = F.zip_with("features", array_literal(mean), lambda x, m: x - m)
+    scaled = F.zip_with(centred, array_literal(std), lambda c, s: F.when(s > 0, c / s).otherwise(F.lit(0.0)))
+    return vectors.withColumn("features", scaled)
 
 
 def select_subset(wide: DataFrame, tracks: DataFrame, subset: str, id_col: str = ID) -> DataFrame:

@@ -214,6 +214,8 @@ def fit_summary_clustering(
     batch.  Returns (track_id, cluster_id, distance to the final centroid).
     """
     points = features.clean_vectors(wide)
+    if points.isEmpty():
+        return spark.createDataFrame([], "track_id bigint, cluster_id int, distance double")
     ids = batches.assign_batches(spark, wide, f"{root}/ranks", BATCH_ROWS)
     batches.store_by_batch(points, ids, f"{root}/points_by_batch")
     stored = spark.read.parquet(f"{root}/points_by_batch")
