@@ -19,6 +19,21 @@ def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _cell_key(v):
+    if v is None:
+        return "null"
+    f = float(v)
+    if np.isnan(f):
+        return "nan"
+    return round(f, 9)
+
+
+def _array_key(v):
+    if v is None:
+        return None
+    return tuple(_cell_key(x) for x in list(v))
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -27,8 +42,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
-        elif s.dtype == object and len(s) and isinstance(s.dropna().iloc[0] if s.notna().any() else None, (list, np.ndarray)):
-            out[c] = s.map(lambda v: None if v is None else tuple(np.asarray(v, dtype=float).round(9)))
+        elif s.dtype == object and s.map(lambda v: isinstance(v, (list, tuple, np.ndarray))).any():
+            out[c] = s.map(_array_key)
     return out
 
 
