@@ -208,9 +208,19 @@ def prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten best unrated movies per user."""
+    """Ten best unrated movies per user.
+
+    The similarity table is written once to the shared work folder and read
+    back, so the large candidate join reads a stored table instead of
+    recomputing the pair aggregation for each of its consumers.
+    """
+    out = work_dir(spark, "recommend_top_n")
     current = _current(spark, tables_dir)
-    return prediction.recommend_top_n(current, similarity.item_similarity(current), 10)
+    similarity.item_similarity(current).write.mode("overwrite").parquet(f"{out}/similarity")
+    current.write.mode("overwrite").parquet(f"{out}/current")
+    return prediction.recommend_top_n(
+        spark.read.parquet(f"{out}/current"), spark.read.parquet(f"{out}/similarity"), 10
+    )
 
 
 # ---------------------------------------------------------------- whole job
