@@ -5,11 +5,11 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating what the job ``name`` returns, over views named like the tables."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+def expected_sql_names() -> list[str]:
+    """Names of the jobs that have expected SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -1,4 +1,4 @@
-"""Comparing query results with reference results."""
+"""Comparing query results with expected results."""
 
 from __future__ import annotations
 
