@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import catalog, evaluation, holdout, prediction, ratings, similarity
 from cadenza.operators.current_table import read_current, upsert_current
-from cadenza.session import work_dir
+from cadenza.session import stored, work_dir
 from cadenza.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, read_table
 
 
@@ -21,6 +21,11 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.current_ratings(read_table(spark, tables_dir, "ratings"))
 
 
+def _stored_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ratings computed once and stored, for jobs that read them several times."""
+    return stored(spark, _current(spark, tables_dir), "current_ratings")
+
+
 def _movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "movies")
 
@@ -126,34 +131,35 @@ def genre_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def co_rating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair of movies rated by the same user, with both ratings."""
-    return similarity.co_rating_pairs(_current(spark, tables_dir))
+    return similarity.co_rating_pairs(_stored_current(spark, tables_dir))
 
 
 def item_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson similarity of every movie pair over all current ratings."""
-    return similarity.item_similarity(_current(spark, tables_dir))
+    return similarity.item_similarity(_stored_current(spark, tables_dir))
 
 
 def item_similarity_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson similarity with each user capped at 200 hash-chosen ratings."""
-    return similarity.item_similarity(similarity.cap_ratings_per_user(_current(spark, tables_dir), 200))
+    capped = stored(spark, similarity.cap_ratings_per_user(_current(spark, tables_dir), 200), "capped_ratings")
+    return similarity.item_similarity(capped)
 
 
 def similarity_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten pairs of the similarity table in (movie_a, movie_b) order."""
-    return similarity.similarity_preview(similarity.item_similarity(_current(spark, tables_dir)))
+    return similarity.similarity_preview(similarity.item_similarity(_stored_current(spark, tables_dir)))
 
 
 def similar_items_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each movie's ten most similar movies."""
-    return similarity.similar_items_top_k(similarity.item_similarity(_current(spark, tables_dir)), 10)
+    return similarity.similar_items_top_k(similarity.item_similarity(_stored_current(spark, tables_dir)), 10)
 
 
 # ---------------------------------------------------------------- prediction
 
 
 def _split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    current = _current(spark, tables_dir)
+    current = _stored_current(spark, tables_dir)
     return holdout.holdout(current), holdout.training(current)
 
 
@@ -179,7 +185,7 @@ def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions for held-out pairs with similarities fitted on all current ratings."""
-    current = _current(spark, tables_dir)
+    current = _stored_current(spark, tables_dir)
     sims = similarity.item_similarity(current)
     targets = holdout.holdout(current).select("user_id", "movie_id")
     return prediction.predict(targets, current, sims)
@@ -241,6 +247,8 @@ def run_recommender(
     raw = spark.read.schema(RATINGS_SCHEMA).parquet(ratings_path)
     ratings.invalid_ratings(raw).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     current = ratings.current_ratings(raw)
+    current.write.mode("overwrite").parquet(f"{output_dir}/current")
+    current = spark.read.parquet(f"{output_dir}/current")
     holdout.split_counts(current).write.mode("overwrite").parquet(f"{output_dir}/split_counts")
     held, train = holdout.holdout(current), holdout.training(current)
     fit_rows = train.join(catalog.catalogued_movies(movies), "movie_id", "left_semi")

@@ -49,3 +49,16 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/cadenza/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(spark: SparkSession, df, name: str):
+    """Write ``df`` once under a fresh shared work folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan (for example
+    the current ratings feeding both sides of a balanced self-join and its
+    hot-key counts): the rows are computed and shuffled once, and the lineage
+    is cut, so a lost executor recomputes from the stored table.
+    """
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
