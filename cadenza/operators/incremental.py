@@ -89,7 +89,13 @@ def process_batch(
     for it in range(iterations):
         offset = state.next_id + it * k
         assigned = flag_outliers(assign_nearest(points, positions), threshold).persist()
-        inlier_sums = {s.cluster_id: s for s in collect_summaries(cluster_summaries(assigned.where(~F.col("is_outlier")), dim))}
+        # one pass gives the inlier summaries and the number of outliers
+        per_cluster = (
+            assigned.withColumn("cluster_id", F.when(F.col("is_outlier"), F.lit(-1)).otherwise(F.col("cluster_id")))
+        )
+        summaries = collect_summaries(cluster_summaries(per_cluster, dim))
+        inlier_sums = {s.cluster_id: s for s in summaries if s.cluster_id >= 0}
+        n_out = sum(s.n for s in summaries if s.cluster_id < 0)
         updated: dict[int, Summary] = {}
         for cid in set(pre) | set(inlier_sums):
             base = pre.get(cid)
@@ -102,7 +108,6 @@ def process_batch(
                 s.add(inlier_sums[cid])
             updated[cid] = s
         outliers = assigned.where(F.col("is_outlier")).select("track_id", "features")
-        n_out = outliers.count()
         new_clusters: list[Summary] = []
         out_assign = None
         if n_out > 0:
