@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import bpe, line_dedup, mixing, token_orc
+from cadenza.llm import bpe, exact_dedup, jaccard_join, line_dedup, mixing, token_orc, url_rules
 from cadenza.llm.common import read_documents, text_or_empty, tokenizer_file, word_count
 from cadenza.session import work_dir
 
@@ -59,3 +59,32 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
     token_orc.write_tokens(spark, docs, path, tokenizer_file("byte_bpe_50k.json"), END_ID)
     return token_orc.read_tokens(spark, path).mapInArrow(_list_crc32, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents that share 85% of their four-word shingles."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    return jaccard_join.jaccard_components(spark, docs, words=4, share=(85, 100))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of each group of equal texts."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    return exact_dedup.mark_copies(spark, docs)
+
+
+# Which sites a crawl may use: hosts with their subdomains, and paths in them.
+URL_RULES = [
+    url_rules.Rule("allow", "org", "/"),
+    url_rules.Rule("block", "example.org", "/es/"),
+    url_rules.Rule("block", "example.org", "/en/1"),
+    url_rules.Rule("allow", "com", "/fr/"),
+    url_rules.Rule("block", "com", "/de/"),
+]
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's verdict by the url rules, its own or that of its aliases."""
+    pages = read_documents(spark, tables_dir, "pages")
+    judged = url_rules.judge_urls(spark, pages.select("page_id", "url"), url_rules.declared_links(pages), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
