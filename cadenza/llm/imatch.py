@@ -47,6 +47,15 @@ def build_lexicon(spark: SparkSession, docs: DataFrame, text: Column, band: tupl
     return stored(spark, counted.where(within).select("term"), "lexicon")
 
 
+def _subset(own: Column, seed: Column, one_in: int) -> Column:
+    return F.filter(own, lambda t: F.pmod(F.xxhash64(t, seed), F.lit(one_in)) == 0)
+
+
+def _tagged(own: Column, column: int) -> Column:
+    own = F.coalesce(own, F.array().cast("array<long>"))
+    return F.transform(own, lambda t: F.struct(t.alias("term"), F.lit(column).alias("column")))
+
+
 def subset_hashes(own: Column) -> Column:
     """One hash for each lexicon subset from a sorted array of terms.
 
@@ -56,7 +65,7 @@ def subset_hashes(own: Column) -> Column:
     for one_in, count in SUBSETS.items():
         for n in range(count):
             seed = F.lit(one_in * 100 + n)
-            picked = F.filter(own, lambda t, s=seed, m=one_in: F.pmod(F.xxhash64(t, s), F.lit(m)) == 0)
+            picked = _subset(own, seed, one_in)
             hashes.append(F.when(F.size(picked) > 0, F.xxhash64(picked, seed).bitwiseAND(0xFFFFFFFF)))
     return F.array(*hashes)
 
@@ -67,7 +76,7 @@ def fingerprints(rows: DataFrame, key: str, term_columns: Sequence[str], lexicon
     Keys must be unique.  Rows without any lexicon term are absent; read their
     hashes as null.
     """
-    tagged = [F.transform(F.coalesce(F.col(c), F.array().cast("array<long>")), lambda t, i=i: F.struct(t.alias("term"), F.lit(i).alias("column"))) for i, c in enumerate(term_columns)]
+    tagged = [_tagged(F.col(c), i) for i, c in enumerate(term_columns)]
     each = rows.select(key, F.inline(F.flatten(F.array(*tagged))))
     # The band bounds the size of the lexicon.  A row's terms stand together in
     # one task, so they are regrouped before anything is shuffled.
