@@ -24,8 +24,8 @@ from cadenza.session import stored
 BAND = (0.0005, 0.2)
 # One term in so many can be in the lexicon; a hash of the term decides.
 LEXICON_ONE_IN = 4
-# Subsets of the lexicon: how many there are with one term in 2, 4, ...
-SUBSETS = {2: 4, 4: 8, 8: 8, 16: 8, 32: 4}
+# Subsets of the lexicon: how many there are with one term in so many
+SUBSETS = {8: 4, 32: 8, 64: 8, 128: 16}
 
 
 def terms(text: Column) -> Column:

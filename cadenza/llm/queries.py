@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import bpe, exact_dedup, jaccard_join, line_dedup, mixing, token_orc, url_rules
+from cadenza.llm import bpe, exact_dedup, jaccard_join, line_dedup, mixing, quality, token_orc, url_rules
 from cadenza.llm.common import read_documents, text_or_empty, tokenizer_file, word_count
 from cadenza.session import work_dir
 
@@ -88,3 +88,10 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_documents(spark, tables_dir, "pages")
     judged = url_rules.judge_urls(spark, pages.select("page_id", "url"), url_rules.declared_links(pages), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality scores from the co-trained classifier."""
+    docs = read_documents(spark, tables_dir)
+    model = quality.fit_quality(spark, docs, read_documents(spark, tables_dir, "labels"))
+    return quality.score_quality(spark, docs, model).select("doc_id", "text_score", "page_score", "score", "keep")
