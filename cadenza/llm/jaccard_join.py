@@ -44,6 +44,7 @@ FREQUENT_SHARE = 0.002
 FREQUENT_LIMIT = 100_000
 SHINGLES_PER_TASK = 2_000_000
 SETS_PER_BLOCK = 1024
+CHARS_PER_PACK = 8_000_000
 
 PACK_SCHEMA = "part int, sets binary, counts binary, tokens binary, freq binary"
 
@@ -146,6 +147,7 @@ def shared_elements(spark: SparkSession, docs: DataFrame, text_col: str, size: i
     straight to their set's range, together with an entry for the set's size.
     """
     sent = spark.sparkContext.broadcast(frequent)
+    packed_rows = pa.schema([("part", pa.int32()), ("sets", pa.binary()), ("counts", pa.binary()), ("tokens", pa.binary()), ("freq", pa.binary())])
 
     def set_part(owner: np.ndarray) -> np.ndarray:
         return (owner.view(np.uint64) % np.uint64(parts)).astype(np.int64)
@@ -153,24 +155,27 @@ def shared_elements(spark: SparkSession, docs: DataFrame, text_col: str, size: i
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, times = sent.value
         for batch in batches:
-            sets = {_set_name(s): s for s in _batch_sets(batch.column(0).to_pylist(), size) if len(s)}
-            if not sets:
-                continue
-            lengths = np.array([len(s) for s in sets.values()], np.int64)
-            names = np.array(list(sets), np.int64)
-            owner, tokens = np.repeat(names, lengths), np.concatenate(list(sets.values()))
-            at = np.minimum(np.searchsorted(often, tokens), max(0, len(often) - 1))
-            known = often[at] == tokens if len(often) else np.zeros(len(tokens), bool)
-            freq = np.where(known, times[at], 0) if len(often) else np.zeros(len(tokens), np.int64)
-            part = np.where(known, set_part(owner), ((tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64))
-            # A frequency of -1 marks the entry that holds the size of the set.
-            rows = _pack(
-                np.concatenate([part, set_part(names)]),
-                np.concatenate([owner, names]),
-                np.concatenate([tokens, lengths.astype(np.uint64)]),
-                np.concatenate([freq, np.full(len(names), -1, np.int64)]),
-            )
-            yield pa.RecordBatch.from_pandas(_frame(rows), schema=pa.schema([("part", pa.int32()), ("sets", pa.binary()), ("counts", pa.binary()), ("tokens", pa.binary()), ("freq", pa.binary())]), preserve_index=False)
+            for block in text_blocks(batch.column(0).to_pylist(), CHARS_PER_PACK):
+                sets = {_set_name(s): s for s in _batch_sets(block, size) if len(s)}
+                if not sets:
+                    continue
+                lengths = np.array([len(s) for s in sets.values()], np.int64)
+                names = np.array(list(sets), np.int64)
+                owner, tokens = np.repeat(names, lengths), np.concatenate(list(sets.values()))
+                freq = np.zeros(len(tokens), np.int64)
+                if len(often):
+                    at = np.minimum(np.searchsorted(often, tokens), len(often) - 1)
+                    freq = np.where(often[at] == tokens, times[at], 0)
+                by_token = ((tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                part = np.where(freq > 0, set_part(owner), by_token)
+                # A frequency of -1 marks the entry that holds the size of the set.
+                rows = _pack(
+                    np.concatenate([part, set_part(names)]),
+                    np.concatenate([owner, names]),
+                    np.concatenate([tokens, lengths.astype(np.uint64)]),
+                    np.concatenate([freq, np.full(len(names), -1, np.int64)]),
+                )
+                yield pa.RecordBatch.from_pandas(_frame(rows), schema=packed_rows, preserve_index=False)
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         owner, tokens, freq = _unpack(rows)
