@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A single space between two other white-space characters: only there can a
 # pre-token reach across a space that starts a piece.
 _RUN = regex.compile(r"\s \s")
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 1_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -82,19 +82,19 @@ class PieceCache:
         self.inner: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split: list[list[str] | None] = []
+        split = [None if _RUN.search(text) else text.split(" ") for text in texts]
         unseen: set[str] = set()
-        if len(self.inner) > self.limit:
-            self.inner.clear()
-        for text in texts:
-            words = None if _RUN.search(text) else text.split(" ")
-            split.append(words)
-            if words is not None:
-                unseen.update(words[1:])
-        missing = list(unseen.difference(self.inner))
-        self.inner.update(zip(missing, self.encode([" " + w for w in missing]), strict=True))
-        heads = self.encode([text if words is None else words[0] for text, words in zip(texts, split, strict=True)])
+        for words in split:
+            unseen.update(words[1:] if words else ())
         known = self.inner
+        missing = list(unseen.difference(known))
+        fresh = dict(zip(missing, self.encode([" " + w for w in missing]), strict=True))
+        if len(known) < self.limit:
+            known.update(fresh)
+        elif fresh:
+            # The common words came early and are remembered; the rest serves this call only.
+            known = {w: known[w] for w in unseen.difference(fresh)} | fresh
+        heads = self.encode([text if words is None else words[0] for text, words in zip(texts, split, strict=True)])
         return [head if words is None else head + b"".join([known[w] for w in words[1:]]) for head, words in zip(heads, split, strict=True)]
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
-LOWER_ASCII = {c: c + 32 for c in range(65, 91)}
 
 
 def text_or_empty(column: str = "text") -> Column:

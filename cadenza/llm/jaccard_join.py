@@ -44,7 +44,7 @@ FREQUENT_SHARE = 0.002
 FREQUENT_LIMIT = 100_000
 SHINGLES_PER_TASK = 2_000_000
 SETS_PER_BLOCK = 1024
-CHARS_PER_PACK = 8_000_000
+CHARS_PER_PACK = 4_000_000
 
 PACK_SCHEMA = "part int, sets binary, counts binary, tokens binary, freq binary"
 
@@ -65,31 +65,32 @@ def _batch_sets(texts: list[str], size: int) -> list[np.ndarray]:
 def document_sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
     """``(id, n, set, often, times)``: each document's set size and set name.
 
-    The first row of a batch also lists the shingles that are frequent in it,
+    The first row of a block also lists the shingles that are frequent in it,
     with the number of its different sets that hold them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            sets = _batch_sets(batch.column(1).to_pylist(), size)
-            names = [_set_name(s) if len(s) else None for s in sets]
-            distinct = dict(zip(names, sets, strict=True))
-            distinct.pop(None, None)
-            tokens, times = np.unique(np.concatenate([*distinct.values(), np.empty(0, np.uint64)]), return_counts=True)
-            often = times >= max(3, FREQUENT_SHARE * len(distinct))
-            rest = [None] * (batch.num_rows - 1)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(names, pa.int64()),
-                    pa.array([tokens[often].view(np.int64).tolist(), *rest], pa.list_(pa.int64())),
-                    pa.array([times[often].tolist(), *rest], pa.list_(pa.int64())),
-                ],
-                ["id", "n", "set", "often", "times"],
-            )
+            at = 0
+            for block in text_blocks(batch.column(1).to_pylist(), CHARS_PER_PACK):
+                sets = _batch_sets(block, size)
+                names = [_set_name(s) if len(s) else None for s in sets]
+                distinct = dict(zip(names, sets, strict=True))
+                distinct.pop(None, None)
+                tokens, times = np.unique(np.concatenate([*distinct.values(), np.empty(0, np.uint64)]), return_counts=True)
+                often = times >= max(3, FREQUENT_SHARE * len(distinct))
+                rest = [None] * (len(sets) - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).slice(at, len(sets)),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array(names, pa.int64()),
+                        pa.array([tokens[often].view(np.int64).tolist(), *rest], pa.list_(pa.int64())),
+                        pa.array([times[often].tolist(), *rest], pa.list_(pa.int64())),
+                    ],
+                    ["id", "n", "set", "often", "times"],
+                )
+                at += len(sets)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), text_or_empty(text_col)).mapInArrow(run, f"id {kind}, n long, set long, often array<long>, times array<long>")
@@ -98,7 +99,7 @@ def document_sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> Dat
 def frequent_shingles(sets: DataFrame, n_sets: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles held by a fixed share of the sets, and in how many they are.
 
-    A shingle with that share overall has it in some batch, so none is missed;
+    A shingle with that share overall has it in some block, so none is missed;
     there are at most (mean set size / share) of them, and no more than
     ``FREQUENT_LIMIT`` are used.  They only set the order of elements, so the
     result does not depend on them.

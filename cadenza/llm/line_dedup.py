@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import LOWER_ASCII, SPACE_CHARS, free_name, text_or_empty
+from cadenza.llm.common import SPACE_CHARS, free_name, text_or_empty
 from cadenza.session import stored
 
 FILTER_BITS = 1 << 26
@@ -37,22 +37,23 @@ PROBES = 4
 MERGE_FAN_IN = 64
 
 
-def line_key(line: str) -> str:
-    """A line without outer ASCII white space and with A-Z in lower case."""
-    return line.strip(SPACE_CHARS).translate(LOWER_ASCII)
+def line_digest(line: str, min_chars: int) -> bytes | None:
+    """Digest of a line's key: no outer ASCII white space, A-Z in lower case.
 
-
-def _digest(key: str) -> bytes:
-    return xxhash.xxh3_128_digest(key.encode("utf-8", "surrogatepass"))
+    None for a key of fewer than ``min_chars`` characters.
+    """
+    key = line.strip(SPACE_CHARS)
+    # Lower case of bytes touches A-Z only.
+    return xxhash.xxh3_128_digest(key.encode("utf-8", "surrogatepass").lower()) if len(key) >= min_chars else None
 
 
 def _document_keys(text: str, min_chars: int) -> dict[bytes, int]:
     """Digest of every distinct key of a document, with its first line number."""
     first: dict[bytes, int] = {}
     for n, line in enumerate(text.split("\n")):
-        key = line_key(line)
-        if len(key) >= min_chars:
-            first.setdefault(_digest(key), n)
+        digest = line_digest(line, min_chars)
+        if digest is not None:
+            first.setdefault(digest, n)
     return first
 
 
@@ -165,7 +166,7 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` with the lines that ``min_docs`` or more documents share removed.
 
-    Lines are compared by :func:`line_key`; keys shorter than ``min_chars``
+    Lines are compared by :func:`line_digest`; keys shorter than ``min_chars``
     characters always stay.  With ``keep_first`` the document with the
     smallest id keeps the line at its first occurrence there.  The columns of
     ``docs`` stay, with the text replaced, and ``n_lines`` (before dropping)
@@ -200,8 +201,7 @@ def drop_repeated_lines(
                     bad = {g["digest"]: g["keep"] for g in gone}
                     kept = []
                     for n, line in enumerate(lines):
-                        k = line_key(line)
-                        d = _digest(k) if len(k) >= min_chars else None
+                        d = line_digest(line, min_chars)
                         if d not in bad or bad[d] == n:
                             kept.append(line)
                 texts.append("\n".join(kept))
