@@ -98,13 +98,10 @@ def _pairwise_sq(x: np.ndarray, c: np.ndarray) -> np.ndarray:
 def pairwise_distances(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Euclidean distances between rows of ``x`` and rows of ``c``.
 
-    Up to 64 centres the differences are formed exactly, so a point equal to
-    a centre gets distance 0; beyond that the dot-product expansion is used.
+    The differences are formed exactly, so a point equal to a centre gets
+    distance 0.
     """
-    if c.shape[0] <= 64:
-        return np.sqrt(_pairwise_sq(x, c))
-    sq = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ c.T) + (c * c).sum(axis=1)[None, :]
-    return np.sqrt(np.maximum(sq, 0.0))
+    return np.sqrt(_pairwise_sq(x, c))
 
 
 def stack_vectors(series: pd.Series, dim: int | None = None) -> np.ndarray:
@@ -145,20 +142,6 @@ def nearest_center(col: Column | str, centers: np.ndarray, center_ids: Sequence[
     return _nearest(F.col(col) if isinstance(col, str) else col)
 
 
-def distances_to_centers(col: Column | str, centers: np.ndarray) -> Column:
-    """``array<double>`` of the distances from each row to every centre."""
-    centers = np.asarray(centers, dtype=float)
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def _dists(vectors: pd.Series) -> pd.Series:
-        x = stack_vectors(vectors, centers.shape[1])
-        if x.shape[0] == 0:
-            return pd.Series([], dtype=object)
-        return pd.Series(list(pairwise_distances(x, centers)))
-
-    return _dists(F.col(col) if isinstance(col, str) else col)
-
-
 def distance_to_own_center(col: Column | str, cluster: Column | str, centers: np.ndarray, center_ids: Sequence[int]) -> Column:
     """Distance from each row to the centre of its own cluster (null for an unknown id)."""
     centers = np.asarray(centers, dtype=float)

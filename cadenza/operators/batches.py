@@ -42,4 +42,4 @@ def assign_batches(spark: SparkSession, rows: DataFrame, scratch: str, batch_row
 
 def store_by_batch(rows: DataFrame, batches: DataFrame, path: str, id_col: str = "track_id") -> None:
     """Write ``rows`` partitioned by their batch so each batch is read by partition pruning."""
-    rows.join(batches, id_col).write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    rows.join(batches, id_col).repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(path)

@@ -53,14 +53,12 @@ def join_catalog(current: DataFrame, movies: DataFrame) -> DataFrame:
 def item_means(current: DataFrame, movies: DataFrame) -> DataFrame:
     """Count and mean of the current ratings of each catalogued movie.
 
-    A semi-join keeps every rating once however many genres or listings
-    the movie has.
+    Ratings are summed by movie before anything is joined, so a movie with a
+    large share of them moves as a few rows.  The semi-join keeps every movie
+    once however many genres or listings it has.
     """
-    return (
-        current.join(catalogued_movies(movies), "movie_id", "left_semi")
-        .groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
-    )
+    means = current.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    return means.join(catalogued_movies(movies), "movie_id", "left_semi")
 
 
 def center_ratings(current: DataFrame, movies: DataFrame) -> DataFrame:

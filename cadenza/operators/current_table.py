@@ -16,17 +16,15 @@ from pyspark.sql import types as T
 
 from cadenza.functions.ratings import currency_rank
 from cadenza.operators.ratings import current_ratings
+from cadenza.session import read_if_written
 from cadenza.sources.tables import RATINGS_SCHEMA
 
 CURRENT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "received_at"]
 
 
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    try:
-        rows = spark.read.parquet(f"{table_dir}/_versions").select("version").collect()
-    except Exception:
-        return []
-    return sorted(int(r.version) for r in rows)
+    written = read_if_written(spark, f"{table_dir}/_versions")
+    return [] if written is None else sorted(int(r.version) for r in written.select("version").collect())
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:

@@ -41,6 +41,7 @@ from cadenza.operators.centroids import (
 )
 from cadenza.operators.kmeans import kmeans
 from cadenza.operators.merge import merge_to_k
+from cadenza.session import read_if_written
 
 SUMMARY_SCHEMA = "cluster_id int, n bigint, sum array<double>, sumsq array<double>, position array<double>"
 META_SCHEMA = "next_id int, alias_from array<int>, alias_to array<int>"
@@ -80,15 +81,20 @@ def _relabel(col: str, mapping: dict[int, int]):
 
 def process_batch(
     points: DataFrame, state: ClusterState, k: int, threshold: float, iterations: int, dim: int
-) -> tuple[ClusterState, DataFrame]:
-    """One batch; returns the new state and the batch's (track_id, cluster_id) rows."""
+) -> tuple[ClusterState, DataFrame, list[DataFrame]]:
+    """One batch; returns the new state, the batch's (track_id, cluster_id) rows, and
+    the cached frames behind them, to be released once the rows are written."""
+    held: list[DataFrame] = []
     pre = {s.cluster_id: s for s in state.clusters}
     positions = _positions(state.clusters)
     membership = None
     merged, owner = state.clusters, {}
     for it in range(iterations):
+        # only the last iteration gives the rows
+        release(held)
         offset = state.next_id + it * k
         assigned = flag_outliers(assign_nearest(points, positions), threshold).persist()
+        held.append(assigned)
         # one pass gives the inlier summaries and the number of outliers
         per_cluster = (
             assigned.withColumn("cluster_id", F.when(F.col("is_outlier"), F.lit(-1)).otherwise(F.col("cluster_id")))
@@ -113,6 +119,7 @@ def process_batch(
         if n_out > 0:
             out_assign, _ = kmeans(outliers, min(k, n_out), dim, id_offset=offset)
             out_assign = out_assign.select("track_id", "features", "cluster_id").persist()
+            held.append(out_assign)
             new_clusters = collect_summaries(cluster_summaries(out_assign, dim))
         candidates = [s for s in updated.values() if s.n > 0] + new_clusters
         merged, owner = merge_to_k(candidates, k)
@@ -130,7 +137,13 @@ def process_batch(
         aliases,
         state.last_batch,
     )
-    return new_state, membership
+    return new_state, membership, held
+
+
+def release(held: list[DataFrame]) -> None:
+    """Drop cached frames."""
+    while held:
+        held.pop().unpersist()
 
 
 def resolve_aliases(aliases: dict[int, int]) -> dict[int, int]:
@@ -170,11 +183,8 @@ def save_batch(spark: SparkSession, state_dir: str, batch_id: int, state: Cluste
 
 def completed_batches(spark: SparkSession, state_dir: str) -> list[int]:
     """Batch ids whose state is completely written."""
-    try:
-        rows = spark.read.parquet(f"{state_dir}/meta").select("batch_id").distinct().collect()
-    except Exception:
-        return []
-    return sorted(int(r.batch_id) for r in rows)
+    meta = read_if_written(spark, f"{state_dir}/meta")
+    return [] if meta is None else sorted(int(r.batch_id) for r in meta.select("batch_id").distinct().collect())
 
 
 def load_state(spark: SparkSession, state_dir: str, batch_id: int) -> ClusterState:
@@ -219,9 +229,10 @@ def fit_batches(
         if done and b <= done[-1]:
             continue
         pts = batch_points.where(F.col("batch_id") == b).select("track_id", "features").persist()
-        state, membership = process_batch(pts, state, k, threshold, iterations, dim)
+        state, membership, held = process_batch(pts, state, k, threshold, iterations, dim)
         state.last_batch = b
         save_batch(spark, state_dir, b, state, membership)
+        release(held)
         pts.unpersist()
     return state
 

@@ -211,7 +211,11 @@ def _within_cluster_max(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame
     for c in np.intersect1d(np.unique(lc), np.unique(rc)):
         x = stack_vectors(left["features"][lc == c])
         y = stack_vectors(right["features"][rc == c])
-        out.append((int(c), float(_block_distances(x, y).max())))
+        dist = _block_distances(x, y)
+        # The expanded square leaves a rounding error; the largest pair is measured anew.
+        dist[left["track_id"].to_numpy()[lc == c][:, None] == right["track_id"].to_numpy()[rc == c][None, :]] = 0.0
+        i, j = np.unravel_index(dist.argmax(), dist.shape)
+        out.append((int(c), float(np.linalg.norm(x[i] - y[j])) if dist[i, j] > 0 else 0.0))
     return pd.DataFrame(out, columns=["cluster", "diameter"])
 
 

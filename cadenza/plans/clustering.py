@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza.operators import (
     batches,
@@ -378,7 +379,9 @@ def _mark_best(sweep: DataFrame, by: str) -> DataFrame:
     if best is None and rows:
         best = (min(r.k for r in rows), None)
     chosen = None if best is None else best[0]
-    return sweep.withColumn("is_best", F.col("k") == F.lit(chosen) if chosen is not None else F.lit(False))
+    # One row for each k: returned as collected, so that the sweep runs once.
+    marked = [(*r, r.k == chosen) for r in rows]
+    return sweep.sparkSession.createDataFrame(marked, T.StructType([*sweep.schema.fields, T.StructField("is_best", T.BooleanType())]))
 
 
 def choose_k(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 # Settings the jobs are tuned for; they are applied by :func:`build_session`
 # and can be given to any existing session with ``spark.conf.set``.
@@ -51,6 +52,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/cadenza/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table under ``path``, or None if nothing was written there yet.
+
+    Any other failure to read is raised: a table that cannot be read must not
+    pass for an empty one, or the next write would replace it.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def stored(spark: SparkSession, df, name: str):
     """Write ``df`` once under a fresh shared work folder and read it back.
 

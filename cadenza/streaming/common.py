@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+
+from cadenza.session import read_if_written
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -23,9 +24,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows written by earlier micro-batches (all of them when ``before`` is None)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    df = read_if_written(spark, path)
+    if df is None:
         return spark.createDataFrame([], schema + ", batch_id bigint")
     if before is not None:
         df = df.where(F.col("batch_id") < F.lit(int(before)))

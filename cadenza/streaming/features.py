@@ -79,12 +79,14 @@ def cluster_features_batch(
             points.unpersist()
             return
         state = incremental.initial_state(centers_from_rows(hash_seeds(points, k)))
+    held: list[DataFrame] = []
     if points.isEmpty():
         membership = spark.createDataFrame([], "track_id bigint, cluster_id int")
     else:
-        state, membership = incremental.process_batch(points, state, k, threshold, iterations, FEATURE_DIM)
+        state, membership, held = incremental.process_batch(points, state, k, threshold, iterations, FEATURE_DIM)
     state.last_batch = batch_id
     incremental.save_batch(spark, state_dir, batch_id, state, membership)
+    incremental.release(held)
     points.unpersist()
 
 
