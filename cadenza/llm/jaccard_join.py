@@ -42,7 +42,7 @@ from cadenza.session import stored
 
 FREQUENT_SHARE = 0.002
 FREQUENT_LIMIT = 100_000
-SHINGLES_PER_TASK = 2_000_000
+SHINGLES_PER_TASK = 500_000
 SETS_PER_BLOCK = 1024
 CHARS_PER_PACK = 4_000_000
 
