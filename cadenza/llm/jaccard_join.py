@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.bpe import text_blocks
 from cadenza.llm.common import text_or_empty
 from cadenza.llm.components import connected_components
-from cadenza.llm.shingles import shingle_sets
+from cadenza.llm.shingles import BLOCK_CHARS, shingle_sets
 from cadenza.session import stored
 
 FREQUENT_SHARE = 0.002
@@ -59,7 +59,7 @@ def _need(n, share: tuple[int, int]):
 
 
 def _batch_sets(texts: list[str], size: int) -> list[np.ndarray]:
-    return [s for block in text_blocks(texts) for s in shingle_sets(block, size)]
+    return [s for block in text_blocks(texts, BLOCK_CHARS) for s in shingle_sets(block, size)]
 
 
 def document_sets(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.bpe import text_blocks
 from cadenza.llm.common import free_name, text_or_empty
-from cadenza.llm.shingles import word_hashes
+from cadenza.llm.shingles import BLOCK_CHARS, word_hashes
 
 LABELLED_LIMIT = 6000
 POOL_LIMIT = 6000
@@ -180,7 +180,7 @@ def _views(batch: pa.RecordBatch, first: int) -> Iterator[tuple[np.ndarray, np.n
     """Both views of a batch in blocks; columns: text, lang, source, n_chars."""
     texts, langs, sources, lengths = (batch.column(first + i).to_pylist() for i in range(4))
     at = 0
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, BLOCK_CHARS):
         text, classes = text_view(block)
         to = at + len(block)
         yield text, page_view(block, classes, langs[at:to], sources[at:to], lengths[at:to])

@@ -26,6 +26,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+# Characters hashed at once: working arrays take some dozens of bytes for each.
+BLOCK_CHARS = 400_000
 _tables: dict[str, np.ndarray] = {}
 
 
@@ -38,7 +40,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     parts = [t.encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
     if len(_tables.get("up", ())) < len(data) + 1:
-        n = max(len(data) + 1, 1 << 21)
+        n = max(len(data) + 1, 1 << 19)
         _tables["up"], _tables["down"] = _powers(_STEP, n), _powers(_BACK, n)
     space = _SPACE[data]
     before = np.concatenate([[True], space[:-1]])
