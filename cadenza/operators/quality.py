@@ -73,7 +73,8 @@ def _with_blocks(df: DataFrame, id_col: str, own: str, other: str, n_own: int, n
     )
 
 
-def _block_pairs(anchors: DataFrame, points: DataFrame, block_rows: int, id_col: str):
+def block_pairs(anchors: DataFrame, points: DataFrame, block_rows: int, id_col: str):
+    """Both sides cogrouped so that every block of anchors meets every block of points."""
     na, npts = anchors.count(), points.count()
     ba = max(1, math.ceil(na / block_rows))
     bp = max(1, math.ceil(npts / block_rows))
@@ -139,7 +140,7 @@ def silhouette_samples(
     """
     sel = ["track_id", "features", "labels"]
     sums = (
-        _block_pairs(anchors.select(*sel), points.select(*sel), block_rows, "track_id")
+        block_pairs(anchors.select(*sel), points.select(*sel), block_rows, "track_id")
         .applyInPandas(_cluster_distance_sums, SUMS_SCHEMA)
         .groupBy("anchor_id", "labeling", "cluster")
         .agg(F.sum("dist_sum").alias("dist_sum"), F.sum("n").alias("n"))
@@ -226,7 +227,7 @@ def diameter(points: DataFrame, cluster: str, block_rows: int = BLOCK_ROWS) -> D
     """
     sel = points.select("track_id", "features", F.col(cluster).cast("long").alias("cluster"))
     return (
-        _block_pairs(sel, sel, block_rows, "track_id")
+        block_pairs(sel, sel, block_rows, "track_id")
         .applyInPandas(_within_cluster_max, DIAMETER_SCHEMA)
         .groupBy("cluster")
         .agg(F.max("diameter").alias("diameter"))

@@ -406,11 +406,10 @@ def best_k_sweep_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
-def ward_microcluster_labels(spark: SparkSession, tables_dir: str, max_leaves: int = 512) -> DataFrame:
+def ward_microcluster_labels(spark: SparkSession, tables_dir: str, leaves: int = 512) -> DataFrame:
     """Ward clustering of every clean standardized point into 16 clusters over k-means micro-clusters."""
     pts = features.standardize(_points(spark, tables_dir), FEATURE_DIM).persist()
-    labels = hierarchy.ward_cluster(pts, [K], FEATURE_DIM, max_leaves=max_leaves)
-    return labels.select("track_id", F.col("labels")[0].alias("cluster_id"))
+    return hierarchy.ward_over_microclusters(pts, K, FEATURE_DIM, leaves)
 
 
 # ---------------------------------------------------------------- exemplar clustering

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.operators import batches, centroids, current_table, incremental, kmeans, quality
+from cadenza.operators import batches, centroids, current_table, hierarchy, incremental, kmeans, quality
 from cadenza.session import read_if_written
+from tests import brute
 
 RATING = "user_id long, movie_id long, rating double, rated_at timestamp, received_at timestamp"
 
@@ -61,3 +62,21 @@ def test_batches_resume_with_equal_labels(spark, tmp_path):
     twice = incremental.fit_batches(spark, numbered, seeds, str(tmp_path / "twice"), **fit)
     rows = [sorted(map(tuple, incremental.read_membership(spark, str(tmp_path / d), s).collect())) for d, s in (("once", once), ("twice", twice))]
     assert rows[0] == rows[1] and len(rows[0]) == 75
+
+
+@pytest.mark.parametrize("collected", [60, 2048])
+def test_ward_equals_merging_pair_by_pair(spark, collected):
+    rng = np.random.default_rng(6)
+    x = np.vstack([rng.normal(c, 1, (24, 5)) for c in (0, 3, 9)] + [np.full((30, 5), 40.0), [[200.0] * 5, [230.0] * 5]])
+    cuts = range(3, 7)
+    want = brute.ward_brute(x, set(cuts))
+    found = {r["track_id"]: r["labels"] for r in hierarchy.ward_cluster(vectors(spark, x), cuts, 5, collected=collected, block_rows=30).collect()}
+    for n, k in enumerate(cuts):
+        order = {g: i for i, g in enumerate(sorted(set(want[k])))}
+        assert [found[i][n] for i in range(len(x))] == [order[g] for g in want[k]]
+
+
+def test_ward_over_microclusters_finds_separate_groups(spark):
+    x = np.vstack([np.random.default_rng(7).normal(c, 1, (30, 3)) for c in (0, 50, 120)])
+    found = {r["track_id"]: r["cluster_id"] for r in hierarchy.ward_over_microclusters(vectors(spark, x), 3, 3, leaves=12).collect()}
+    assert [found[i] for i in range(90)] == [0] * 30 + [1] * 30 + [2] * 30
