@@ -74,11 +74,13 @@ class PieceCache:
     that space in front.  The split pattern starts a new pre-token at each
     such space, so the ids of the pieces joined are the ids of the text.
     Texts where a space stands between two other white-space characters are
-    encoded whole.
+    encoded whole.  ``encode_words``, where given, encodes words each with a
+    space in front.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = REMEMBERED_PIECES):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = REMEMBERED_PIECES, encode_words: Callable[[list[str]], list[bytes]] | None = None):
         self.encode, self.limit = encode, limit
+        self.encode_words = encode_words or (lambda words: encode([" " + w for w in words]))
         self.inner: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
@@ -88,7 +90,7 @@ class PieceCache:
             unseen.update(words[1:] if words else ())
         known = self.inner
         missing = list(unseen.difference(known))
-        fresh = dict(zip(missing, self.encode([" " + w for w in missing]), strict=True))
+        fresh = dict(zip(missing, self.encode_words(missing), strict=True))
         if len(known) < self.limit:
             known.update(fresh)
         elif fresh:

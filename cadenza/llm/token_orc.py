@@ -30,6 +30,9 @@ ORC_OPTIONS = {
     "compression": "zstd",
 }
 
+# Words encoded in one call.
+WORDS_AT_ONCE = 1000
+
 _workers: dict[bytes, PieceCache] = {}
 
 
@@ -43,7 +46,25 @@ def _encoder(definition: bytes) -> PieceCache:
         def encode(texts: list[str]) -> list[bytes]:
             return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        _workers[definition] = PieceCache(encode)
+        starts_with_space = np.zeros(tokenizer.get_vocab_size(), bool)
+        starts_with_space[[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+
+        def encode_words(words: list[str]) -> list[bytes]:
+            # Words run together as one text come apart again at the tokens that
+            # start with a space.  White space at a word's end could join the
+            # next space, so such words are encoded one by one.
+            out = dict.fromkeys(words, b"")
+            plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
+            for i in range(0, len(plain), WORDS_AT_ONCE):
+                some = plain[i : i + WORDS_AT_ONCE]
+                ids = np.array(tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+                data, edges = ids.tobytes(), [*(4 * np.flatnonzero(starts_with_space[ids])).tolist(), 4 * len(ids)]
+                out.update(zip(some, (data[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)), strict=True))
+            odd = [w for w in words if not out[w]]
+            out.update(zip(odd, encode([" " + w for w in odd]), strict=True))
+            return list(out.values())
+
+        _workers[definition] = PieceCache(encode, encode_words=encode_words)
     return _workers[definition]
 
 
