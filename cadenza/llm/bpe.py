@@ -31,7 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A single space between two other white-space characters: only there can a
 # pre-token reach across a space that starts a piece.
 _RUN = regex.compile(r"\s \s")
-REMEMBERED_PIECES = 1_000_000
+# Pieces a worker remembers: about a hundred megabytes.
+REMEMBERED_PIECES = 500_000
+_CHARACTERS = {b: 0x100 + b for b in range(256)}
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -46,7 +48,7 @@ def read_ranks(path: str) -> list[bytes]:
 
 def _as_characters(data: bytes) -> str:
     """One character per byte, none of them white space."""
-    return "".join(chr(0x100 + b) for b in data)
+    return data.decode("latin-1").translate(_CHARACTERS)
 
 
 def serialise_model(tokens: list[bytes]) -> bytes:
@@ -121,22 +123,15 @@ def _encoder(model: bytes, tokens: list[bytes], pattern: str) -> PieceCache:
     if model not in _workers:
         _workers.clear()
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        ids = {token: i for i, token in enumerate(tokens)}
+        known = {token: i.to_bytes(4, "little") for i, token in enumerate(tokens)}
         split = regex.compile(pattern)
 
         def encode(texts: list[str]) -> list[bytes]:
-            out = []
-            for text in texts:
-                found: list[int] = []
-                for match in split.findall(text):
-                    data = match.encode("utf-8")
-                    whole = ids.get(data)
-                    if whole is None:
-                        found += processor.encode(_as_characters(data))
-                    else:
-                        found.append(whole)
-                out.append(np.array(found, "<u4").tobytes())
-            return out
+            found = [[match.encode("utf-8") for match in split.findall(text)] for text in texts]
+            parted = list({match for matches in found for match in matches if match not in known})
+            ids = processor.encode([_as_characters(match) for match in parted], num_threads=1)
+            fresh = {match: np.array(x, "<u4").tobytes() for match, x in zip(parted, ids, strict=True)}
+            return [b"".join([known.get(match) or fresh[match] for match in matches]) for matches in found]
 
         _workers[model] = PieceCache(encode)
     return _workers[model]
