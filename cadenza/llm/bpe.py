@@ -154,9 +154,13 @@ def encode_texts(spark: SparkSession, docs: DataFrame, ranks_path: str, text_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(*sent.value, pattern)
         for batch in batches:
-            ids = [x for block in text_blocks(batch.column(len(columns)).to_pylist()) for x in encode(block)]
-            counts = pa.array([len(x) // 4 for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(columns)], counts, pa.array(ids, pa.binary())], [*columns, *added])
+            at = 0
+            for block in text_blocks(batch.column(len(columns)).to_pylist()):
+                ids = encode(block)
+                counts = pa.array([len(x) // 4 for x in ids], pa.int64())
+                kept = [column.slice(at, len(ids)) for column in batch.columns[: len(columns)]]
+                yield pa.RecordBatch.from_arrays([*kept, counts, pa.array(ids, pa.binary())], [*columns, *added])
+                at += len(ids)
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + [f"`{added[0]}` long", f"`{added[1]}` binary"]
     return docs.select("*", text_or_empty(text_col).alias(text)).mapInArrow(run, ", ".join(fields))
