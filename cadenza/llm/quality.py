@@ -29,6 +29,7 @@ from cadenza.llm.shingles import BLOCK_CHARS, word_hashes
 
 LABELLED_LIMIT = 6000
 POOL_LIMIT = 6000
+ROWS_AT_ONCE = 1000
 
 # Character classes: 0 lower case, 1 upper case, 2 digits, 3 space, 4 line
 # ends, 5 sentence marks, 6 quotes and brackets, 7 other symbols, 8 non-ASCII,
@@ -99,11 +100,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12) -> Linear:
     """Ridge-penalised logistic regression by Newton steps, classes balanced."""
-    x = x.astype(np.float64)
-    mean, scale = x.mean(axis=0), x.std(axis=0)
+    # One table in double precision, changed in place: it is the largest thing held here.
+    z = np.ones((len(x), x.shape[1] + 1))
+    z[:, 1:] = x
+    mean = x.mean(axis=0, dtype=np.float64)
+    z[:, 1:] -= mean
     # Features that hardly vary must not be blown up.
-    scale = np.maximum(scale, 1e-3)
-    z = np.hstack([np.ones((len(x), 1)), (x - mean) / scale])
+    scale = np.maximum(np.sqrt(np.einsum("ij,ij->j", z[:, 1:], z[:, 1:]) / len(x)), 1e-3)
+    z[:, 1:] /= scale
     share = min(max(y.mean(), 1e-6), 1 - 1e-6)
     importance = np.where(y > 0.5, 0.5 / share, 0.5 / (1 - share))
     w = np.zeros(z.shape[1])
@@ -112,7 +116,11 @@ def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12
     for _ in range(steps):
         p = _sigmoid(z @ w)
         grad = z.T @ (importance * (p - y)) + penalty * w
-        hess = (z * (importance * p * (1 - p))[:, None]).T @ z + np.diag(penalty)
+        hess = np.diag(penalty)
+        bend = importance * p * (1 - p)
+        for i in range(0, len(z), ROWS_AT_ONCE):
+            some = z[i : i + ROWS_AT_ONCE]
+            hess += (some * bend[i : i + ROWS_AT_ONCE, None]).T @ some
         step = np.linalg.solve(hess, grad)
         w -= step
         if np.abs(step).max() < 1e-4:
