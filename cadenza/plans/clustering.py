@@ -26,7 +26,7 @@ from cadenza.operators import (
     quality,
 )
 from cadenza.operators.centroids import Centers
-from cadenza.session import work_dir
+from cadenza.session import stored, work_dir
 from cadenza.sources.tables import FEATURE_DIM, read_table
 
 K = 16
@@ -230,6 +230,30 @@ def summary_cluster_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_summary_clustering(spark, _wide(spark, tables_dir), work_dir(spark, "summary_cluster_fit"))
 
 
+def cluster_quality_of(points: DataFrame, membership: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Size, radius, density and genre purity of every cluster of ``membership``.
+
+    Clusters without a labelled track have ``n_labelled`` 0 and a null purity.
+    """
+    members = points.join(membership.select("track_id", "cluster_id"), "track_id")
+    purity = profile.genre_purity(profile.cluster_labels(membership, tracks)).select("cluster_id", "n_labelled", "purity")
+    return quality.density(members, "cluster_id", FEATURE_DIM).join(purity, "cluster_id", "left").select(
+        "cluster_id", "n", "radius", "density", F.coalesce("n_labelled", F.lit(0)).cast("bigint").alias("n_labelled"), "purity"
+    )
+
+
+def summary_cluster_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of the batch-by-batch clusters next to those of plain k-means."""
+    points = stored(spark, _points(spark, tables_dir), "points")
+    tracks = _tracks(spark, tables_dir)
+    both = {"summary": summary_cluster_fit(spark, tables_dir), "kmeans": kmeans_clusters(spark, tables_dir)}
+    rows = [
+        cluster_quality_of(points, stored(spark, found, f"{method}-members"), tracks).select(F.lit(method).alias("method"), "*")
+        for method, found in both.items()
+    ]
+    return rows[0].unionByName(rows[1])
+
+
 def summary_clustering_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole summary-clustering job: cluster, write membership, and report each cluster's genre mix."""
     root = work_dir(spark, "summary_clustering_run")

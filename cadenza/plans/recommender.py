@@ -206,6 +206,43 @@ def holdout_error_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.error_by_genre(score_holdout(spark, tables_dir), _movies(spark, tables_dir))
 
 
+def _similar_history(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Held-out and training ratings, similarities, and the history rows that have one."""
+    held, train = _split(spark, tables_dir)
+    sims = stored(spark, similarity.item_similarity(train), "similarity")
+    return held, train, sims, prediction.similar_history(prediction.user_history(held, train), sims)
+
+
+def holdout_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of held-out ratings with a positive neighbour, by user activity."""
+    held, train, _, similar = _similar_history(spark, tables_dir)
+    return evaluation.holdout_coverage(held, train, similar)
+
+
+def holdout_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout errors of the similarity model next to those of plain means."""
+    held, train = _split(spark, tables_dir)
+    scored = prediction.predict(held.select("user_id", "movie_id", "rating"), train, similarity.item_similarity(train))
+    return evaluation.holdout_baselines(scored, train)
+
+
+def compare_min_support(spark: SparkSession, tables_dir: str, output_dir: str, minimums: tuple[int, ...] = (2, 5, 10, 20)) -> DataFrame:
+    """Holdout error for several minimums of common raters.
+
+    Writes the similarity table that each minimum leaves under
+    ``output_dir/min_support=<m>``.
+    """
+    held, _, sims, similar = _similar_history(spark, tables_dir)
+    for m in minimums:
+        sims.where(F.col("support") >= m).write.mode("overwrite").parquet(f"{output_dir}/min_support={m}")
+    return evaluation.support_effect(held, similar, sims, minimums)
+
+
+def item_similarity_min_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs, covered targets and holdout error at 2, 5, 10 and 20 common raters."""
+    return compare_min_support(spark, tables_dir, work_dir(spark, "item_similarity_min_support"))
+
+
 def prediction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report lines for every held-out rating, appended as text under a fresh folder."""
     out = work_dir(spark, "prediction_report")

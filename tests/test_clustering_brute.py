@@ -262,3 +262,26 @@ def test_profiles(spark, tdir):
         if others > 0:
             exp_f["Others"] = others
         assert f == exp_f
+
+
+def test_summary_cluster_quality(spark, tdir):
+    ids, x = brute.clean_points(tdir)
+    got = clustering.summary_cluster_quality(spark, tdir).toPandas()
+    if not len(ids):
+        assert got.empty
+        return
+    genre = brute.tracks(tdir).set_index("track_id")["genre_top"].reindex(ids).to_numpy()
+    found = {"summary": clustering.summary_cluster_fit(spark, tdir), "kmeans": clustering.kmeans_clusters(spark, tdir)}
+    for method, membership in found.items():
+        label = membership.toPandas().set_index("track_id")["cluster_id"].loc[ids].to_numpy()
+        rows = got[got["method"] == method].set_index("cluster_id")
+        assert sorted(rows.index) == sorted(set(label))
+        for c, row in rows.iterrows():
+            members = x[label == c]
+            radius = np.linalg.norm(members - members.mean(axis=0), axis=1).max() if len(members) > 1 else 0.0
+            assert row["n"] == len(members)
+            assert np.isclose(row["radius"], radius, rtol=1e-9, atol=0 if len(members) == 1 else 1e-9)
+            assert np.isnan(row["density"]) if radius == 0 else np.isclose(row["density"], len(members) / (np.pi * radius**2))
+            labels = pd.Series(genre[label == c]).dropna()
+            assert row["n_labelled"] == len(labels)
+            assert np.isnan(row["purity"]) if labels.empty else np.isclose(row["purity"], labels.value_counts().max() / len(labels))
