@@ -26,10 +26,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share.
 
-    A document of nothing but such lines is dropped.  ``n_chars`` follows the
-    text.
+    The first document with such a line keeps it, so that one of many copies
+    stays whole.  A document of nothing but dropped lines is dropped.
+    ``n_chars`` follows the text.
     """
-    kept = line_dedup.drop_repeated_lines(spark, docs)
+    kept = line_dedup.drop_repeated_lines(spark, docs, keep_first=True)
     bare = F.col(kept.columns[-1]) > 0
     out = kept.where(~bare | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return out.withColumn("n_chars", F.when(bare, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
