@@ -1,10 +1,11 @@
 """I-Match fingerprints from randomised lexicon subsets, in column expressions.
 
-The lexicon holds terms in a band of document frequency: rarer terms are
-noise, commoner ones say nothing.  A document's lexicon terms are sorted and
-hashed once per random subset of the lexicon; an edit changes only the hashes
-of subsets that hold a changed term.  The subsets come in several densities, so
-that short and long documents alike have some with one or a few terms.
+The lexicon holds all terms in a band of document frequency: rarer terms are
+noise, commoner ones say nothing.  A document's lexicon terms are hashed
+together once, and once per random subset of the lexicon; an edit changes only
+the hashes of subsets that hold a changed term.  The subsets come in several
+densities, so that short and long documents alike have some with one or a few
+terms.
 
 The band is a share of all documents, so the lexicon has at most (mean terms
 per document / lower share) terms, whatever the size of the corpus.
@@ -22,17 +23,15 @@ from cadenza.session import stored
 
 # Least and greatest share of the documents that hold a lexicon term.
 BAND = (0.0005, 0.2)
-# One term in so many can be in the lexicon; a hash of the term decides.
-LEXICON_ONE_IN = 4
-# Subsets of the lexicon: how many there are with one term in so many
-SUBSETS = {8: 4, 32: 8, 64: 8, 128: 16}
+# Subsets of the lexicon: how many there are with one term in so many.  The
+# first is the whole lexicon.
+SUBSETS = {1: 1, 8: 4, 32: 4, 128: 8, 256: 8, 512: 16}
 
 
 def terms(text: Column) -> Column:
-    """Hashes of the distinct lower-case words that the lexicon may hold."""
+    """Hashes of the distinct lower-case words."""
     words = F.array_distinct(F.split(F.lower(text), SPACE_CLASS + "+"))
-    hashed = F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
-    return F.filter(hashed, lambda t: F.pmod(t, F.lit(LEXICON_ONE_IN)) == 0)
+    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
 def build_lexicon(spark: SparkSession, docs: DataFrame, text: Column, band: tuple[float, float] = BAND) -> DataFrame:
@@ -47,41 +46,38 @@ def build_lexicon(spark: SparkSession, docs: DataFrame, text: Column, band: tupl
     return stored(spark, counted.where(within).select("term"), "lexicon")
 
 
-def _subset(own: Column, seed: Column, one_in: int) -> Column:
-    return F.filter(own, lambda t: F.pmod(F.xxhash64(t, seed), F.lit(one_in)) == 0)
-
-
 def _tagged(own: Column, column: int) -> Column:
     own = F.coalesce(own, F.array().cast("array<long>"))
     return F.transform(own, lambda t: F.struct(t.alias("term"), F.lit(column).alias("column")))
 
 
-def subset_hashes(own: Column) -> Column:
-    """One hash for each lexicon subset from a sorted array of terms.
+def subset_hashes(term: Column) -> Column:
+    """Aggregate: one hash for each lexicon subset over a group's distinct terms.
 
-    Null where the array has no term of the subset.
+    Null where the group has no term of the subset.
     """
     hashes = []
     for one_in, count in SUBSETS.items():
-        for n in range(count):
-            seed = F.lit(one_in * 100 + n)
-            picked = _subset(own, seed, one_in)
-            hashes.append(F.when(F.size(picked) > 0, F.xxhash64(picked, seed).bitwiseAND(0xFFFFFFFF)))
+        # Subsets of one density have no term in common.
+        subset = F.pmod(F.xxhash64(term, F.lit(one_in)), F.lit(one_in))
+        hashes += [F.bit_xor(F.when(subset == n, term)).bitwiseAND(0xFFFFFFFF) for n in range(count)]
     return F.array(*hashes)
 
 
-def fingerprints(rows: DataFrame, key: str, term_columns: Sequence[str], lexicon: DataFrame) -> DataFrame:
-    """``(key, ...)`` with the subset hashes for each column of :func:`terms`.
+def fingerprints(rows: DataFrame, key: str, term_columns: Sequence[str], lexicon: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+    """``(key, others, ...)`` with the subset hashes for each column of :func:`terms`.
 
-    Keys must be unique.  Rows without any lexicon term are absent; read their
-    hashes as null.
+    Keys must be unique.  ``others`` are columns to hand on.  All hashes are
+    null where a column has no lexicon term.
     """
+    # An entry without a term keeps rows that have no lexicon term.
+    alone = F.array(F.struct(F.lit(None).cast("long").alias("term"), F.lit(None).cast("int").alias("column")))
     tagged = [_tagged(F.col(c), i) for i, c in enumerate(term_columns)]
-    each = rows.select(key, F.inline(F.flatten(F.array(*tagged))))
+    each = rows.select(key, *others, F.inline(F.flatten(F.array(alone, *tagged))))
     # The band bounds the size of the lexicon.  A row's terms stand together in
     # one task, so they are regrouped before anything is shuffled.
-    found = each.join(F.broadcast(lexicon), "term").groupBy(key).agg(*[F.array_sort(F.collect_list(F.when(F.col("column") == i, F.col("term")))).alias(c) for i, c in enumerate(term_columns)])
-    return found.select(key, *[subset_hashes(F.col(c)).alias(c) for c in term_columns])
+    known = each.join(F.broadcast(lexicon.withColumn("known", F.lit(True))), "term", "left").where("known or term is null")
+    return known.groupBy(key, *others).agg(*[subset_hashes(F.when(F.col("column") == i, F.col("term"))).alias(c) for i, c in enumerate(term_columns)])
 
 
 def fingerprint_text(hashes: Column) -> Column:

@@ -170,6 +170,16 @@ def test_fingerprints(spark, docs, texts):
     assert list(spark.range(1).select(*[c.alias(f"c{i}") for i, c in enumerate(like)]).first()) == [1.0, pytest.approx(1 / 3), 1.0, 0.0]
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    """Every made-up word is in two texts of two words."""
+    docs = spark.createDataFrame([(i, f"word{i} Word{(i + 1) % 40}") for i in range(40)], "doc_id long, text string")
+    lexicon = imatch.build_lexicon(spark, docs, F.col("text"))
+    rows = docs.select("doc_id", "text", imatch.terms(F.col("text")).alias("t"))
+    prints = imatch.fingerprints(rows, "doc_id", ["t"], lexicon, ["text"])
+    found = prints.select("text", imatch.fingerprint_text(F.col("t")).alias("t")).collect()
+    assert lexicon.count() == len(found) == len({r["t"] for r in found}) == 40
+
+
 def test_url_aliases(spark):
     """The pages and links are made up for this test."""
     rules = [url_rules.Rule("allow", "good.test", "/"), url_rules.Rule("block", "bad.test", "/x"), url_rules.Rule("block", "good.test", "/no/")]
