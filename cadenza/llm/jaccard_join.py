@@ -10,8 +10,8 @@ get the component their links form.  The steps:
    partner and leaves here: the bulk of any corpus.
 3. Linked sets overlap so much that they share elements among their rarest
    ones.  *Light* (small) sets look for partners by all subsets of two
-   elements of that rare prefix, *heavy* (large) sets by the inverted list of
-   each element.  The size that parts the two is where the summed cost of
+   elements of that rare prefix, *heavy* (large) sets, and those that a single
+   common element can link, by the inverted list of each element.  The size that parts the two is where the summed cost of
    subsets and of list scans, both counted from the data, is least.
 4. Sets that meet under a key form a candidate cluster, linked to one member
    per key, not pairwise.  Clusters are compared in blocks of bounded size.
@@ -250,7 +250,9 @@ def candidate_clusters(spark: SparkSession, candidates: DataFrame, share: tuple[
     subsets = candidates.where(light).select("set", F.lit(2).alias("kind"), F.explode(pairs).alias("key"), F.lit(True).alias("heavy"))
     # Small sets just under the limit can still be partners of large ones.
     near = F.col("n") * share[1] >= F.lit(limit) * share[0]
-    lists = candidates.where(near).select("set", F.lit(1).alias("kind"), F.explode(F.slice("rare", F.lit(1), F.col("singles"))).alias("key"), (~light).alias("heavy"))
+    # Sets so small that one common element can link them have no subset of two in common.
+    tiny = F.col("n") * share[0] <= share[1]
+    lists = candidates.where(near | tiny).select("set", F.lit(1).alias("kind"), F.explode(F.slice("rare", F.lit(1), F.col("singles"))).alias("key"), (~light | tiny).alias("heavy"))
     keys = stored(spark, subsets.union(lists), "jaccard-keys")
     heads = keys.groupBy("kind", "key").agg(F.min("set").alias("head"), F.max("set").alias("last"), F.max("heavy").alias("heavy")).where("head < last and heavy").select("kind", "key", "head")
     links = keys.join(heads, ["kind", "key"]).select("set", "head").distinct()

@@ -75,6 +75,12 @@ def test_jaccard_components(spark, docs, texts, words, share, block):
     assert len(found) == len(texts) and len(set(root.values())) < len(root) - 5
 
 
+def test_one_common_word_links_small_sets(spark):
+    docs = spark.createDataFrame([(1, "x"), (2, "x y"), (3, "y z"), (4, "v w"), (5, "w")], "doc_id long, text string")
+    found = jaccard_join.jaccard_components(spark, docs, words=1, share=(50, 100)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4}
+
+
 def test_exact_copies(spark, docs, texts):
     groups = defaultdict(list)
     plain = {i: re.sub(f"[{SPACES}]+", " ", t) for i, t in texts.items()}
