@@ -28,9 +28,9 @@ from cadenza.llm.common import free_name, text_or_empty
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A single space between two other white-space characters: only there can a
-# pre-token reach across a space that starts a piece.
-_RUN = regex.compile(r"\s \s")
+# A single space after white space and before more of it or the end of the
+# text: only there can a pre-token reach across a space that starts a piece.
+_RUN = regex.compile(r"\s (?:\s|\Z)")
 # Pieces a worker remembers: about a hundred megabytes.
 REMEMBERED_PIECES = 500_000
 _CHARACTERS = {b: 0x100 + b for b in range(256)}
@@ -75,8 +75,8 @@ class PieceCache:
     32-bit integers.  A text is cut before every single space; the piece keeps
     that space in front.  The split pattern starts a new pre-token at each
     such space, so the ids of the pieces joined are the ids of the text.
-    Texts where a space stands between two other white-space characters are
-    encoded whole.  ``encode_words``, where given, encodes words each with a
+    Texts where a space stands between two other white-space characters, or
+    after one at the end, are encoded whole.  ``encode_words``, where given, encodes words each with a
     space in front.
     """
 

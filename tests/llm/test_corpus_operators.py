@@ -145,6 +145,11 @@ def test_piece_cache_keeps_working_when_full():
     assert [cache(["a b c"]), cache(["a c d", "a  d", "x\n \ny z"])] == [[b"a| b| c|"], [b"a| c| d|", b"a| | d|", b"x\n \ny z|"]]
 
 
+def test_white_space_at_the_end_is_encoded_whole():
+    cache = bpe.PieceCache(lambda texts: [t.encode() + b"|" for t in texts])
+    assert cache(["a b  ", "a\n ", "a b "]) == [b"a b  |", b"a\n |", b"a| b| |"]
+
+
 def test_token_files(spark, docs, texts, tmp_path):
     from tokenizers import Tokenizer
 
