@@ -10,10 +10,10 @@ Three passes over the text:
    digests, summed per batch before the shuffle), with their first occurrence.
 3. Each document drops its condemned lines.
 
-Unique lines, the bulk of any corpus, never leave their task.  The filter has
-a fixed number of bits: a filter too small for the corpus only raises the
-number of suspects, never changes the result.  About ten bits per distinct
-line are enough.
+Unique lines, the bulk of any corpus, never leave their task.  The filters
+have ten to twenty bits for every line of the corpus, up to
+``MAX_FILTER_BITS``; a filter too small for the corpus only raises the number of
+suspects, never changes the result.
 """
 
 from __future__ import annotations
@@ -28,12 +28,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.llm.bpe import text_blocks
 from cadenza.llm.common import SPACE_CHARS, free_name, text_or_empty
 from cadenza.session import stored
 
-FILTER_BITS = 1 << 26
-SLICES = 16
+BITS_PER_LINE = 10
+MIN_FILTER_BITS = 1 << 20
+# Tasks hold two such filters of 128 megabytes at most.
+MAX_FILTER_BITS = 1 << 30
+SLICE_BITS = 1 << 22
 PROBES = 4
+# Characters whose lines are looked up at once.
+BLOCK_CHARS = 2_000_000
 MERGE_FAN_IN = 64
 
 
@@ -57,15 +63,24 @@ def _document_keys(text: str, min_chars: int) -> dict[bytes, int]:
     return first
 
 
-def _probes(digests: list[bytes], bits: int) -> np.ndarray:
-    """Bit positions of each digest, one row per probe."""
-    halves = np.frombuffer(b"".join(digests), dtype="<u8").reshape(-1, 2)
+def _probes(digests: np.ndarray, bits: int) -> np.ndarray:
+    """Bit positions of each 16-byte digest, one row per probe."""
+    halves = np.frombuffer(digests.tobytes(), dtype="<u8").reshape(-1, 2)
     steps = np.arange(PROBES, dtype=np.uint64)[:, None]
     return ((halves[:, 0] + steps * (halves[:, 1] | np.uint64(1))) % np.uint64(bits)).astype(np.int64)
 
 
-def _pack(once: np.ndarray, twice: np.ndarray) -> tuple[bytes, bytes]:
-    return zlib.compress(np.packbits(once).tobytes(), 1), zlib.compress(np.packbits(twice).tobytes(), 1)
+def _has(table: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which digests have all their bits set in the packed ``table``."""
+    return ((table[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(axis=0)
+
+
+def _set(table: np.ndarray, at: np.ndarray) -> None:
+    """Set bits of the packed ``table``."""
+    at = at.ravel()
+    for bit in range(8):
+        some = at[(at & 7) == bit] >> 3
+        table[some] |= np.uint8(1 << bit)
 
 
 def _merge_filters(parts) -> tuple[bytes, bytes]:
@@ -80,30 +95,34 @@ def _merge_filters(parts) -> tuple[bytes, bytes]:
     return zlib.compress(once.tobytes(), 1), zlib.compress(twice.tobytes(), 1)
 
 
-def repeat_filter(docs: DataFrame, text_col: str, min_chars: int, bits: int = FILTER_BITS) -> np.ndarray:
-    """The merged *twice* filter: true for every key found in two documents.
+def bits_for_lines(docs: DataFrame, text_col: str) -> int:
+    """Bits of a filter for all lines of ``docs``: a power of two within the limits."""
+    text = text_or_empty(text_col)
+    lines = docs.agg(F.sum(F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1)).first()[0] or 0
+    wanted = 1 << int(lines * BITS_PER_LINE).bit_length()
+    return min(max(wanted, MIN_FILTER_BITS), MAX_FILTER_BITS)
 
-    Its size is ``bits``, whatever the size of the corpus.
-    """
-    slice_bits = bits // SLICES
+
+def repeat_filter(docs: DataFrame, text_col: str, min_chars: int, bits: int) -> np.ndarray:
+    """The merged *twice* filter, packed: set for every key found in two documents."""
+    slice_bits = min(bits, SLICE_BITS)
+    slices = bits // slice_bits
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
+        once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                keys = list(_document_keys(text, min_chars))
-                if not keys:
+            for block in text_blocks(batch.column(0).to_pylist(), BLOCK_CHARS):
+                digests = [digest for text in block for digest in _document_keys(text, min_chars)]
+                if not digests:
                     continue
+                keys, times = np.unique(np.array(digests, "V16"), return_counts=True)
                 at = _probes(keys, bits)
-                again = at[:, once[at].all(axis=0)]
-                twice[again.ravel()] = True
-                once[at.ravel()] = True
+                _set(twice, at[:, (times > 1) | _has(once, at)])
+                _set(once, at)
         part = TaskContext.get().partitionId()
-        packed = [_pack(once[i : i + slice_bits], twice[i : i + slice_bits]) for i in range(0, bits, slice_bits)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(SLICES), pa.int32()), pa.array([part] * SLICES, pa.int32()), pa.array([a for a, _ in packed]), pa.array([b for _, b in packed])],
-            ["slice", "part", "once", "twice"],
-        )
+        for i in range(slices):
+            a, b = (zlib.compress(table[i * slice_bits // 8 : (i + 1) * slice_bits // 8].tobytes(), 1) for table in (once, twice))
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([part], pa.int32()), pa.array([a]), pa.array([b])], ["slice", "part", "once", "twice"])
 
     def merge(group):
         a, b = _merge_filters(zip(group["once"], group["twice"], strict=True))
@@ -122,34 +141,30 @@ def repeat_filter(docs: DataFrame, text_col: str, min_chars: int, bits: int = FI
         left = -(-left // MERGE_FAN_IN)
         if left <= 1:
             break
-    rows = parts.select("slice", "twice").collect()
-    out = np.zeros(bits, bool)
-    for r in rows:
-        out[r["slice"] * slice_bits : (r["slice"] + 1) * slice_bits] = np.unpackbits(np.frombuffer(zlib.decompress(bytes(r["twice"])), np.uint8)).astype(bool)
+    out = np.zeros(bits // 8, np.uint8)
+    for r in parts.select("slice", "twice").collect():
+        out[r["slice"] * slice_bits // 8 : (r["slice"] + 1) * slice_bits // 8] = np.frombuffer(zlib.decompress(bytes(r["twice"])), np.uint8)
     return out
 
 
 def suspected_repeats(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, min_chars: int, bits: int) -> DataFrame:
     """``(id, line, digest)`` for every document's keys that may occur elsewhere."""
-    packed = spark.sparkContext.broadcast(np.packbits(repeat_filter(docs, text_col, min_chars, bits)))
+    packed = spark.sparkContext.broadcast(repeat_filter(docs, text_col, min_chars, bits))
     kind = docs.schema[id_col].dataType
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = packed.value
         for batch in batches:
-            rows, lines, found = [], [], []
+            rows, lines, digests = [], [], []
             for n, text in enumerate(batch.column(1).to_pylist()):
                 keys = _document_keys(text, min_chars)
-                if not keys:
-                    continue
-                digests = list(keys)
-                at = _probes(digests, bits)
-                hit = ((table[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0)
-                for i in np.flatnonzero(hit):
-                    rows.append(n)
-                    lines.append(keys[digests[i]])
-                    found.append(digests[i])
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(lines, pa.int32()), pa.array(found, pa.binary())], ["id", "line", "digest"])
+                rows += [n] * len(keys)
+                lines += keys.values()
+                digests += keys
+            hit = np.flatnonzero(_has(table, _probes(np.array(digests, "V16"), bits))) if digests else np.empty(0, np.int64)
+            rows, lines = np.array(rows, np.int64)[hit], np.array(lines, np.int32)[hit]
+            found = [digests[i] for i in hit.tolist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(lines), pa.array(found, pa.binary())], ["id", "line", "digest"])
 
     return docs.select(F.col(id_col).alias("id"), text_or_empty(text_col)).mapInArrow(scan, f"id {kind.simpleString()}, line int, digest binary")
 
@@ -162,7 +177,7 @@ def drop_repeated_lines(
     min_docs: int = 10,
     min_chars: int = 1,
     keep_first: bool = False,
-    filter_bits: int = FILTER_BITS,
+    filter_bits: int | None = None,
 ) -> DataFrame:
     """``docs`` with the lines that ``min_docs`` or more documents share removed.
 
@@ -177,7 +192,7 @@ def drop_repeated_lines(
     Every row counts as a document, also rows that repeat an id; these drop
     the same lines.
     """
-    suspects = stored(spark, suspected_repeats(spark, docs, id_col, text_col, min_chars, filter_bits), "line-suspects")
+    suspects = stored(spark, suspected_repeats(spark, docs, id_col, text_col, min_chars, filter_bits or bits_for_lines(docs, text_col)), "line-suspects")
     condemned = suspects.groupBy("digest").agg(F.count(F.lit(1)).alias("docs"), F.min(F.struct("id", "line")).alias("first")).where(F.col("docs") >= min_docs)
     hits = suspects.join(condemned, "digest")
     first = F.when(F.col("id").eqNullSafe(F.col("first.id")), F.col("first.line")) if keep_first else F.lit(None).cast("int")
