@@ -10,15 +10,17 @@ file.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cadenza.llm.bpe import PieceCache, text_blocks
+from cadenza.llm.bpe import SPLIT_PATTERN, PieceCache, text_blocks
 from cadenza.llm.common import text_or_empty
 
 ORC_OPTIONS = {
@@ -30,41 +32,62 @@ ORC_OPTIONS = {
     "compression": "zstd",
 }
 
-# Words encoded in one call.
-WORDS_AT_ONCE = 1000
+# Pre-tokens encoded in one call.
+PARTS_AT_ONCE = 1000
+# Words of Latin letters, digits and signs, with line feeds inside at most: all
+# versions of Unicode agree on what a letter is among them.
+LATIN_WORD = r"[!-~\u00a1-\u024f](?:[\n!-~\u00a1-\u024f]*[!-~\u00a1-\u024f])?"
+
+# Words a worker remembers: about two hundred megabytes.
+REMEMBERED_WORDS = 1_000_000
 
 _workers: dict[bytes, PieceCache] = {}
 
 
+def _byte_characters() -> dict[int, int]:
+    """The printable character that stands for each byte in byte-level pieces."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return dict(zip(printable, printable, strict=True)) | {b: 256 + i for i, b in enumerate(others)}
+
+
 def _encoder(definition: bytes) -> PieceCache:
     """The worker's tokenizer, kept between tasks."""
     if definition not in _workers:
         _workers.clear()
         tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
         tokenizer.encode_special_tokens = True
+        # The same model for words that are cut into pre-tokens already.
+        bare = json.loads(definition) | {"pre_tokenizer": None, "post_processor": None, "added_tokens": []}
+        parts_tokenizer = Tokenizer.from_str(json.dumps(bare))
+        split, latin, characters = regex.compile(SPLIT_PATTERN), regex.compile(LATIN_WORD).fullmatch, _byte_characters()
 
         def encode(texts: list[str]) -> list[bytes]:
             return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        starts_with_space = np.zeros(tokenizer.get_vocab_size(), bool)
-        starts_with_space[[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+        starts_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        starts_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith(chr(characters[32]))]] = True
 
         def encode_words(words: list[str]) -> list[bytes]:
-            # Words run together as one text come apart again at the tokens that
-            # start with a space.  White space at a word's end could join the
-            # next space, so such words are encoded one by one.
-            out = dict.fromkeys(words, b"")
-            plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
-            for i in range(0, len(plain), WORDS_AT_ONCE):
-                some = plain[i : i + WORDS_AT_ONCE]
-                ids = np.array(tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, "<u4")
-                data, edges = ids.tobytes(), [*(4 * np.flatnonzero(starts_with_space[ids])).tolist(), 4 * len(ids)]
-                out.update(zip(some, (data[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)), strict=True))
-            odd = [w for w in words if not out[w]]
+            # These words come apart again at the tokens that start with a space;
+            # the others are encoded one by one.
+            plain = [w for w in words if w.isascii() and w.isalpha() or latin(w)]
+            parts = []
+            for word in plain:
+                if word.isalpha():
+                    parts.append(" " + word)
+                else:
+                    parts += split.findall(" " + word)
+            parts = "\0".join(parts).encode("utf-8").decode("latin-1").translate(characters).split(chr(characters[0])) if parts else []
+            ids = [np.array(parts_tokenizer.encode_batch_fast([parts[i : i + PARTS_AT_ONCE]], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4") for i in range(0, len(parts), PARTS_AT_ONCE)]
+            flat = np.concatenate([np.empty(0, "<u4"), *ids])
+            data, edges = flat.tobytes(), [*(4 * np.flatnonzero(starts_word[flat])).tolist(), 4 * len(flat)]
+            out = dict(zip(plain, (data[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)), strict=True))
+            odd = [w for w in words if w not in out]
             out.update(zip(odd, encode([" " + w for w in odd]), strict=True))
-            return list(out.values())
+            return [out[w] for w in words]
 
-        _workers[definition] = PieceCache(encode, encode_words=encode_words)
+        _workers[definition] = PieceCache(encode, REMEMBERED_WORDS, encode_words)
     return _workers[definition]
 
 
