@@ -1,9 +1,9 @@
 """Connected components of an undirected graph given as an edge table.
 
-Alternates two star operations until the edge table stops changing: first
-every node hands its larger neighbours to its smallest neighbour, then every
-node hands its smaller neighbours to the smallest of them.  The number of
-passes grows with the logarithm of the component diameter.  Every pass is an
+Alternates two star operations until every link leads straight to its
+component's smallest node: first every node hands its larger neighbours to its
+smallest neighbour, then every node hands its smaller neighbours to the
+smallest of them.  The number of passes grows with the logarithm of the component diameter.  Every pass is an
 aggregation (combined before the shuffle) and a join, and is written to the
 shared work folder, so neither a hub node nor a lost executor is a problem.
 """
@@ -29,6 +29,13 @@ def _hand_over(pairs: DataFrame, keep_self: bool) -> DataFrame:
     return out.where("a > b").select(F.col("a").alias("u"), F.col("b").alias("v")).distinct()
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """True if every node has one link at most and leads to a node without any."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("leaves")).union(links.select("v", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("leaves").alias("leaving"), F.min("leaves").alias("least"))
+    return nodes.where("leaving > 1 or (leaving = 1 and least = 0)").isEmpty()
+
+
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that an edge ``(u, v)`` touches.
 
@@ -40,12 +47,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     ends = edges.select(F.col(u).alias("u"), F.col(v).alias("v")).where("u is not null and v is not null")
     loops = ends.where("u = v").select(F.col("u").alias("node"))
     state = stored(spark, ends.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
-    seen = None
-    while True:
-        mark = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if mark[0] == 0 or mark == seen:
-            break
-        seen = mark
+    while not _is_settled(state):
         both = state.union(state.select("v", "u"))
         state = stored(spark, _hand_over(_hand_over(both, False), True), "links")
     members = state.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -11,8 +11,9 @@ get the component their links form.  The steps:
 3. Linked sets overlap so much that they share elements among their rarest
    ones.  *Light* (small) sets look for partners by all subsets of two
    elements of that rare prefix, *heavy* (large) sets, and those that a single
-   common element can link, by the inverted list of each element.  The size that parts the two is where the summed cost of
-   subsets and of list scans, both counted from the data, is least.
+   common element can link, by the inverted list of each element.  The size
+   that parts the two is where the summed cost of subsets and of list entries,
+   both counted from the data, is least.
 4. Sets that meet under a key form a candidate cluster, linked to one member
    per key, not pairwise.  Clusters are compared in blocks of bounded size.
    One block is compared with all the others first; then only sets outside the
@@ -202,7 +203,7 @@ def candidate_sets(shared: DataFrame, share: tuple[int, int]) -> DataFrame:
     ``(set, n, shared, rare, singles)``: ``shared`` holds all elements that
     other sets hold too, ``rare`` the rarest of them in a common order, enough
     for subsets of two; the first ``singles`` of these are enough for single
-    elements.  ``scan`` is how long the lists of the singles are together.
+    elements.
     """
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -222,24 +223,32 @@ def candidate_sets(shared: DataFrame, share: tuple[int, int]) -> DataFrame:
                 continue
             singles = len(t) - need + 1
             rare = t[: singles + 1].view(np.int64)
-            out.append((int(owner[a]), n, np.sort(t).tobytes(), rare.tolist(), singles, int(f[:singles].sum())))
-        return pd.DataFrame(out, columns=["set", "n", "shared", "rare", "singles", "scan"])
+            out.append((int(owner[a]), n, np.sort(t).tobytes(), rare.tolist(), singles))
+        return pd.DataFrame(out, columns=["set", "n", "shared", "rare", "singles"])
 
-    return shared.groupBy("part").applyInPandas(run, "set long, n long, shared binary, rare array<long>, singles int, scan long")
+    return shared.groupBy("part").applyInPandas(run, "set long, n long, shared binary, rare array<long>, singles int")
 
 
 def light_limit(candidates: DataFrame) -> int:
-    """The set size from which scanning lists costs less than listing subsets."""
+    """The set size from which list entries cost less than subsets.
+
+    A light set writes a row for every subset of two of its rare elements.  A
+    heavy one writes a row for every single element and is compared with the
+    head of that element's list, which one common element alone may have
+    brought together: two units an entry.  Both grow with the number of sets,
+    not with the length of the lists.
+    """
     width = F.size("rare").cast("double")
     # Sizes are summed in steps of a quarter of a doubling: a few dozen rows.
     step = F.floor(F.log2("n") * 4)
-    rows = candidates.groupBy(step.alias("step")).agg(F.min("n").alias("n"), F.sum(width * (width - 1) / 2).alias("subsets"), F.sum("scan").alias("scans")).orderBy("step").collect()
-    best, limit = cost, at = sum(r["scans"] for r in rows), 0
+    rows = candidates.groupBy(step.alias("step")).agg(F.sum(width * (width - 1) / 2).alias("subsets"), F.sum(F.col("singles") * 2).alias("entries")).orderBy("step").collect()
+    best = cost = sum(r["entries"] for r in rows)
+    limit = 0
     for r in rows:
-        cost += r["subsets"] - r["scans"]
+        cost += r["subsets"] - r["entries"]
         if cost < best:
             best, limit = cost, r["step"] + 1
-    return int(np.ceil(2 ** (limit / 4))) if limit else at
+    return int(np.ceil(2 ** (limit / 4))) if limit else 0
 
 
 def candidate_clusters(spark: SparkSession, candidates: DataFrame, share: tuple[int, int]) -> DataFrame:
