@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import bpe, exact_dedup, jaccard_join, line_dedup, mixing, quality, token_orc, url_rules
+from cadenza.llm import bpe, exact_dedup, jaccard_join, line_dedup, mixing, quality, token_orc, url_rules, whitening
 from cadenza.llm.common import read_documents, text_or_empty, tokenizer_file, word_count
 from cadenza.session import work_dir
 
@@ -95,3 +95,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir)
     model = quality.fit_quality(spark, docs, read_documents(spark, tables_dir, "labels"))
     return quality.score_quality(spark, docs, model).select("doc_id", "text_score", "page_score", "score", "keep")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the sixteen strongest components, whitened."""
+    return whitening.whiten(spark, read_documents(spark, tables_dir, "embeddings"))
