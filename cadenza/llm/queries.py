@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import bpe, exact_dedup, jaccard_join, line_dedup, mixing, quality, token_orc, url_rules, whitening
+from cadenza.llm import bpe, exact_dedup, jaccard_join, line_dedup, mixing, page_text, quality, token_orc, url_rules, whitening
 from cadenza.llm.common import read_documents, text_or_empty, tokenizer_file, word_count
 from cadenza.session import work_dir
 
@@ -100,3 +100,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding on the sixteen strongest components, whitened."""
     return whitening.whiten(spark, read_documents(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, without its host's template."""
+    pages = read_documents(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return page_text.main_text(spark, pages).select("page_id", "url", "text", "n_chars")
