@@ -25,8 +25,10 @@ from cadenza.operators import (
     profile,
     quality,
 )
+from cadenza.operators.catalog import strip_spaces
 from cadenza.operators.centroids import Centers
 from cadenza.session import stored, work_dir
+from cadenza.sources import csv
 from cadenza.sources.tables import FEATURE_DIM, read_table
 
 K = 16
@@ -60,6 +62,27 @@ def load_features(spark: SparkSession, wide: DataFrame, output_dir: str) -> Data
     return spark.read.parquet(f"{output_dir}/vectors")
 
 
+TRACK_TEXT = T.StructType([T.StructField("track_id", T.LongType()), *(T.StructField(c, T.StringType()) for c in ("set_subset", "genre_top", "title"))])
+
+
+def load_audio_text(spark: SparkSession, tracks_path: str, features_path: str, output_dir: str) -> DataFrame:
+    """Labelled vectors from the two raw text files, written under ``output_dir``.
+
+    The metadata file has two header rows and the fields track id, subset, top
+    genre, title and information; the feature file several header rows, the
+    track id and one number per feature.  Gives one row per track whose numbers
+    are all present and finite; tracks without metadata have null labels.
+    """
+    fields = ["track_id", "set_subset", "genre_top", "title", "information"]
+    tracks = csv.read_keyed_csv(spark, tracks_path, fields, TRACK_TEXT).dropDuplicates(["track_id"])
+    genre = strip_spaces(F.col("genre_top"))
+    labels = tracks.withColumn("genre_top", F.when(genre != "", genre))
+    vectors = features.clean_vectors(csv.read_numbers(spark, features_path, "track_id"))
+    joined = vectors.join(labels, "track_id", "left").select("track_id", "set_subset", "genre_top", "title", "features")
+    joined.write.mode("overwrite").parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
 def features_validate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One clean vector per track, unclean rows set aside."""
     return load_features(spark, _wide(spark, tables_dir), work_dir(spark, "features_validate_load"))
@@ -220,7 +243,9 @@ def fit_summary_clustering(
     ids = batches.assign_batches(spark, wide, f"{root}/ranks", BATCH_ROWS)
     batches.store_by_batch(points, ids, f"{root}/points_by_batch")
     stored = spark.read.parquet(f"{root}/points_by_batch")
-    seeds = _seeds(stored.select("track_id", "features"), k)
+    # The first batch that has a clean point gives the seeds.
+    first = stored.agg(F.min("batch_id")).first()[0]
+    seeds = centroids.centers_from_rows(centroids.hash_seeds(stored.where(F.col("batch_id") == first), k))
     state = incremental.fit_batches(spark, stored, seeds, f"{root}/state", FEATURE_DIM, k, threshold, iterations)
     return incremental.final_assignment(spark, stored, f"{root}/state", state)
 

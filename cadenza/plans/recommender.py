@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza.operators import catalog, evaluation, holdout, prediction, ratings, similarity
 from cadenza.operators.current_table import read_current, upsert_current
 from cadenza.session import stored, work_dir
+from cadenza.sources import csv
 from cadenza.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, read_table
 
 
@@ -272,16 +274,36 @@ def recommend_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_recommender(
     spark: SparkSession, movies_path: str, ratings_path: str, output_dir: str
 ) -> dict[str, DataFrame]:
-    """Whole rating job.
+    """Whole rating job over two Parquet tables; see :func:`fit_and_score`."""
+    movies = spark.read.schema(MOVIES_SCHEMA).parquet(movies_path)
+    return fit_and_score(spark, movies, spark.read.schema(RATINGS_SCHEMA).parquet(ratings_path), output_dir)
+
+
+def run_text_recommender(spark: SparkSession, movies_path: str, ratings_path: str, output_dir: str) -> dict[str, DataFrame]:
+    """Whole rating job over two comma-separated files; see :func:`fit_and_score`.
 
-    Loads the catalogue and the ratings with fixed schemas, quarantines invalid
-    rating rows, holds out 10% of current ratings, fits similarities on the
-    training ratings of catalogued movies, predicts every held-out rating and
-    writes: ``predictions`` (table), ``report`` (text lines), ``split_counts``
-    and ``metrics`` (RMSE).  Returns those tables read back.
+    Movies have the fields movieId, title and genres; ratings userId, movieId,
+    rating and timestamp in seconds since 1970 (UTC).  Titles may hold commas,
+    quotes and line breaks.  Rows of one user and movie are ranked by their
+    timestamp, then by the higher rating.
+    """
+    movies = csv.read_keyed_csv(spark, movies_path, ["movie_id", "title", "genres"], MOVIES_SCHEMA)
+    fields = T.StructType([*RATINGS_SCHEMA.fields[:3], T.StructField("seconds", T.LongType())])
+    rows = csv.read_keyed_csv(spark, ratings_path, fields.fieldNames(), fields)
+    timed = rows.select("user_id", "movie_id", "rating", F.timestamp_seconds("seconds").alias("rated_at"), F.lit(None).cast("timestamp").alias("received_at"))
+    timed, movies = stored(spark, timed, "text_ratings"), stored(spark, movies, "text_movies")
+    return fit_and_score(spark, movies, timed, output_dir)
+
+
+def fit_and_score(spark: SparkSession, movies: DataFrame, raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Hold out ratings, fit item similarities on the rest and predict the held-out ones.
+
+    Quarantines invalid rating rows, holds out 10% of current ratings, fits
+    similarities on the training ratings of catalogued movies, predicts every
+    held-out rating and writes: ``predictions`` (table), ``report`` (text
+    lines), ``split_counts`` and ``metrics`` (RMSE).  Returns those tables read
+    back.
     """
-    movies = spark.read.schema(MOVIES_SCHEMA).parquet(movies_path)
-    raw = spark.read.schema(RATINGS_SCHEMA).parquet(ratings_path)
     ratings.invalid_ratings(raw).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     current = ratings.current_ratings(raw)
     current.write.mode("overwrite").parquet(f"{output_dir}/current")

@@ -17,34 +17,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.sources.records import parse_records, read_records
 
-# Quoted empty fields are read as this marker and turned back into empty
-# strings, because the reader would otherwise equate them with the null value.
-_EMPTY_MARK = "\u0001"
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of a one-header-row CSV file or folder, typed by ``schema``.
 
+    One file may be read by many tasks.  In a folder, every file may have the
+    header row or only the first one.
+    """
+    records = read_records(spark, path)
+    tops = records.where("block = 0").groupBy("file").agg(F.min(F.struct("line", "record"))["record"].alias("top")).orderBy("file")
+    header = tops.select("top").first()
+    return parse_records(records.where(F.col("record") != header["top"]) if header else records, schema)
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Rows of a one-header-row CSV file or folder, typed by ``schema``."""
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("emptyValue", _EMPTY_MARK)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    cols = [
-        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType)
-        else F.col(f.name)
-        for f in schema.fields
-    ]
-    return raw.select(*cols)
+
+def read_keyed_csv(spark: SparkSession, path: str, columns: list[str], schema: T.StructType) -> DataFrame:
+    """Rows of a CSV file whose first field is a whole number; all others are header rows.
+
+    ``columns`` names the fields of the file; those in ``schema`` come back,
+    cast to its types.  The first one must be among them.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    rows = parse_records(read_records(spark, path), text).where(F.col(columns[0]).try_cast("bigint").isNotNull())
+    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
@@ -82,6 +77,17 @@ def header_names(spark: SparkSession, path: str, levels: int) -> list[str]:
     return names
 
 
+def read_numbers(spark: SparkSession, path: str, id_name: str) -> DataFrame:
+    """A file of numbers under any header rows: the id, then columns ``c1``, ``c2`` ... as doubles.
+
+    Rows whose first field is not a whole number are header rows.
+    """
+    raw = _raw(spark, path)
+    key, *values = raw.columns
+    rows = raw.where(F.col(key).try_cast("bigint").isNotNull())
+    return rows.select(F.col(key).try_cast("bigint").alias(id_name), *(F.col(c).try_cast("double").alias(f"c{i}") for i, c in enumerate(values, 1)))
+
+
 def read_multiheader_wide(
     spark: SparkSession, path: str, levels: int = 3, id_name: str = "track_id"
 ) -> DataFrame:
