@@ -16,12 +16,15 @@ from pyspark.sql import types as T
 from cadenza.operators import (
     batches,
     centroids,
+    comparison,
+    discriminant,
     exemplars,
     features,
     hierarchy,
     incremental,
     kmeans,
     merge,
+    neighbors,
     profile,
     quality,
 )
@@ -509,3 +512,60 @@ def exemplar_clustering_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "exemplar_clustering_run")
     pts.unionByName(cents).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- analyses across jobs
+
+
+def similar_tracks_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten tracks that sound most like each track."""
+    points = stored(spark, features.standardize(_points(spark, tables_dir), FEATURE_DIM), "standardized")
+    return neighbors.nearest_neighbors(spark, points, 10)
+
+
+def predict_missing_genres(spark: SparkSession, points: DataFrame, tracks: DataFrame, output_dir: str) -> DataFrame:
+    """Genres of all tracks outside the labelled training split, from their features.
+
+    ``points`` are standardized vectors, ``tracks`` the metadata.  Writes
+    ``predictions`` and, for the validation and test splits, ``accuracy``: the
+    share of tracks with a genre for which the prediction is right.
+    """
+    known = stored(spark, points.join(tracks.select("track_id", "set_split", F.col("genre_top").alias("genre")), "track_id"), "genre-points")
+    learns = (F.col("set_split") == "training") & F.col("genre").isNotNull()
+    model = discriminant.fit_discriminant(known.where(learns), "genre", "features", FEATURE_DIM)
+    if model is None:
+        return spark.createDataFrame([], "track_id bigint, genre string, predicted_genre string")
+    rest = known.where(~F.coalesce(learns, F.lit(False)))
+    rest.select("track_id", "set_split", "genre", model.predict("features").alias("predicted_genre")).write.mode("overwrite").parquet(f"{output_dir}/predictions")
+    predictions = spark.read.parquet(f"{output_dir}/predictions")
+    judged = predictions.where("genre is not null and set_split in ('validation', 'test')")
+    share = F.avg((F.col("genre") == F.col("predicted_genre")).cast("double"))
+    judged.groupBy("set_split").agg(F.count(F.lit(1)).alias("n"), share.alias("accuracy")).write.mode("overwrite").parquet(f"{output_dir}/accuracy")
+    return predictions.select("track_id", "genre", "predicted_genre")
+
+
+def missing_genre_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted genres for the tracks that lack one, and for those set aside to check them."""
+    points = features.standardize(_points(spark, tables_dir), FEATURE_DIM)
+    return predict_missing_genres(spark, points, _tracks(spark, tables_dir), work_dir(spark, "missing_genre_run"))
+
+
+def clustering_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Separation of the three clusterings, and how well each agrees with the genres."""
+    points = stored(spark, _points(spark, tables_dir), "points")
+    schema = "method string, n_points bigint, n_clusters bigint, davies_bouldin double, n_labelled bigint, adjusted_rand double"
+    if points.isEmpty():
+        return spark.createDataFrame([], schema)
+    genres = _tracks(spark, tables_dir).where("genre_top is not null").select("track_id", F.col("genre_top").alias("label"))
+    final = exemplars.exemplar_fit(points, K, 10, 10)
+    found = {
+        "summary": summary_cluster_fit(spark, tables_dir),
+        "kmeans": kmeans_clusters(spark, tables_dir),
+        "exemplar": exemplars.assign_to_exemplars(points, final)[0],
+    }
+    rows = []
+    for method, assigned in found.items():
+        members = stored(spark, points.join(assigned.select("track_id", "cluster_id"), "track_id"), f"{method}-members")
+        n, clusters = members.agg(F.count(F.lit(1)), F.count_distinct("cluster_id")).first()
+        rows.append((method, n, clusters, comparison.davies_bouldin(members, FEATURE_DIM), *comparison.adjusted_rand(members.join(genres, "track_id"))))
+    return spark.createDataFrame(rows, schema)
