@@ -1,15 +1,16 @@
 """Quality classifier by co-training on two views of a document.
 
-The *text view* sees how characters follow each other and how words repeat;
-the *page view* sees metadata: language, source, declared length, and the
-page's layout in numbers.  Both start from the labelled documents.  In each
-round, each view labels the unlabelled documents it is surest of and hands
-them to the other one as training rows.  At the end each view is calibrated on
-labelled rows kept apart, and a small logistic model on both calibrated views
-gives the score.
-
-The classifier is fitted on bounded, hash-chosen samples (``labelled_limit``
-and ``pool_limit``); every document is scored.
+The *text view* sees how characters follow each other, how words repeat, and
+how long the text and its lines are; the *page view* sees metadata: language,
+source and declared length.  Both start from the labelled documents.  In each
+round, Spark scores all unlabelled documents by both views; each view hands
+documents that it is sure of to the other one as training rows.  At the end
+each view is calibrated on labelled rows kept apart, and a small logistic model
+on both calibrated views gives the score.
+
+Pseudo-labels may come from any document.  Only the rows that a view is fitted
+on are bounded: ``labelled_limit`` with a given label and ``handed_limit`` more
+in each round, all chosen by hash.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +28,13 @@ from pyspark.sql import functions as F
 from cadenza.llm.bpe import text_blocks
 from cadenza.llm.common import free_name, text_or_empty
 from cadenza.llm.shingles import BLOCK_CHARS, word_hashes
+from cadenza.session import stored
 
 LABELLED_LIMIT = 6000
-POOL_LIMIT = 6000
+HANDED_LIMIT = 600
+ROUNDS = 3
+# A view hands over documents whose label it gives at least this probability.
+SURE = 0.95
 ROWS_AT_ONCE = 1000
 
 # Character classes: 0 lower case, 1 upper case, 2 digits, 3 space, 4 line
@@ -48,8 +54,8 @@ CLASSES = 10
 SLOTS = 32
 
 
-def text_view(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Features of the text view, and each text's share per character class."""
+def text_view(texts: list[str]) -> np.ndarray:
+    """Features of the text view."""
     parts = [t.encode("utf-8", "surrogatepass") + b"\n\n\n" for t in texts]
     kinds = _CLASS[np.frombuffer(b"".join(parts), np.uint8)].astype(np.int64)
     rows = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
@@ -58,27 +64,27 @@ def text_view(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     shares = np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True)))
     words, sizes = word_hashes(texts)
     again = np.concatenate([[False], words[1:] == words[:-1]]) if len(words) else np.zeros(0, bool)
-    extra, at = np.zeros((len(parts), 2)), 0
-    for i, n in enumerate(sizes.tolist()):
+    extra, at = np.zeros((len(parts), 5)), 0
+    for i, (text, n) in enumerate(zip(texts, sizes.tolist(), strict=True)):
         if n:
-            extra[i] = again[at : at + n].mean(), len(np.unique(words[at : at + n])) / n
+            extra[i, :2] = again[at : at + n].mean(), len(np.unique(words[at : at + n])) / n
+        lines = text.count("\n") + 1
+        extra[i, 2:] = np.log1p(len(text)) / 10, np.log1p(lines) / 5, np.log1p(len(text) / lines) / 10
         at += n
     classes = np.bincount(rows * CLASSES + kinds, minlength=len(parts) * CLASSES).reshape(len(parts), -1)
-    return np.hstack([shares, extra]).astype(np.float32), classes / classes.sum(axis=1, keepdims=True)
+    return np.hstack([shares, extra, classes / classes.sum(axis=1, keepdims=True)]).astype(np.float32)
 
 
 def _slot(value: str | None) -> int:
     return xxhash.xxh3_64_intdigest("\0" if value is None else value) % SLOTS
 
 
-def page_view(texts: list[str], classes: np.ndarray, langs: list, sources: list, lengths: list) -> np.ndarray:
+def page_view(langs: list, sources: list, lengths: list) -> np.ndarray:
     """Features of the page view; null metadata is a value of its own."""
-    out = np.zeros((len(texts), 2 * SLOTS + 5 + CLASSES), np.float32)
-    for i, (text, lang, source, n) in enumerate(zip(texts, langs, sources, lengths, strict=True)):
+    out = np.zeros((len(langs), 2 * SLOTS + 2), np.float32)
+    for i, (lang, source, n) in enumerate(zip(langs, sources, lengths, strict=True)):
         out[i, _slot(lang)] = out[i, SLOTS + _slot(source)] = 1
-        lines = text.count("\n") + 1
-        out[i, 2 * SLOTS : 2 * SLOTS + 5] = (n is None, np.log1p(max(0, n or 0)) / 10, np.log1p(len(text)) / 10, np.log1p(lines) / 5, np.log1p(len(text) / lines) / 10)
-    out[:, -CLASSES:] = classes
+        out[i, 2 * SLOTS :] = n is None, np.log1p(max(0, n or 0)) / 10
     return out
 
 
@@ -148,40 +154,16 @@ class QualityModel(NamedTuple):
         return _sigmoid(a), _sigmoid(b), _sigmoid(self.both.logit(np.column_stack([a, b])))
 
 
-def co_train(labelled: tuple, y: np.ndarray, pool: tuple, rounds: int = 3, per_round: float = 0.1, sure: float = 0.95) -> QualityModel:
-    """Fit both views from labelled rows and a pool of unlabelled ones.
+def _fit_views(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, handed: list[list[tuple[np.ndarray, np.ndarray]]]) -> list[Linear]:
+    """A model for each view from labelled rows and those the other view handed over."""
+    return [fit_linear(np.vstack([labelled[v], *(x for x, _ in handed[v])]), np.concatenate([y, *(z for _, z in handed[v])])) for v in (0, 1)]
 
-    ``labelled`` and ``pool`` are pairs of feature tables, text view first.
-    In each round, each view hands over up to a share ``per_round`` of the pool
-    that it is at least ``sure`` about.  Every fifth labelled row is kept for
-    calibration.  With labels of one class only there is nothing to learn:
-    every score is then the labels' mean, or 1 without any label.
-    """
-    if len(y) < 10 or min(y.sum(), len(y) - y.sum()) < 2:
-        return QualityModel(None, None, None, None, None, float(y.mean()) if len(y) else 1.0)
-    apart = np.zeros(len(y), bool)
-    for value in (0, 1):
-        apart[np.flatnonzero(y == value)[::5]] = True
-    given: list[dict[int, float]] = [{}, {}]
-    views: list[Linear] = []
-    for step in range(rounds + 1):
-        views = []
-        for v in (0, 1):
-            rows = np.fromiter(given[v], int, len(given[v]))
-            x = np.vstack([labelled[v][~apart], pool[v][rows]])
-            views.append(fit_linear(x, np.concatenate([y[~apart], np.fromiter(given[v].values(), float, len(rows))])))
-        if step == rounds or not len(pool[0]):
-            break
-        for v in (0, 1):
-            p = _sigmoid(views[v].logit(pool[v]))
-            margin = np.abs(p - 0.5)
-            fresh = [i for i in np.argsort(-margin, kind="stable") if margin[i] >= sure - 0.5 and i not in given[1 - v]]
-            given[1 - v].update((int(i), float(p[i] > 0.5)) for i in fresh[: int(per_round * len(p))])
-    text, page = views
-    a, b = text.logit(labelled[0][apart]), page.logit(labelled[1][apart])
-    text_scale, page_scale = fit_linear(a[:, None], y[apart]), fit_linear(b[:, None], y[apart])
-    both = np.column_stack([text_scale.logit(a[:, None]), page_scale.logit(b[:, None])])
-    return QualityModel(text, page, text_scale, page_scale, fit_linear(both, y[apart]), float(y.mean()))
+
+def _combine(text: Linear, page: Linear, labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, prior: float) -> QualityModel:
+    """Calibrate both views on labelled rows that neither was fitted on, and join them."""
+    a, b = text.logit(labelled[0])[:, None], page.logit(labelled[1])[:, None]
+    text_scale, page_scale = fit_linear(a, y), fit_linear(b, y)
+    return QualityModel(text, page, text_scale, page_scale, fit_linear(np.column_stack([text_scale.logit(a), page_scale.logit(b)]), y), prior)
 
 
 def _views(batch: pa.RecordBatch, first: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -189,9 +171,8 @@ def _views(batch: pa.RecordBatch, first: int) -> Iterator[tuple[np.ndarray, np.n
     texts, langs, sources, lengths = (batch.column(first + i).to_pylist() for i in range(4))
     at = 0
     for block in text_blocks(texts, BLOCK_CHARS):
-        text, classes = text_view(block)
         to = at + len(block)
-        yield text, page_view(block, classes, langs[at:to], sources[at:to], lengths[at:to])
+        yield text_view(block), page_view(langs[at:to], sources[at:to], lengths[at:to])
         at = to
 
 
@@ -202,6 +183,48 @@ def _inputs(docs: DataFrame, text_col: str) -> list:
     return [c.alias(f"in_{i}") for i, c in enumerate([text_or_empty(text_col), *meta])]
 
 
+def _feature_rows(inputs: DataFrame, chosen: DataFrame) -> pd.DataFrame:
+    """``key``, ``y`` and both views' features of the chosen documents.
+
+    ``chosen`` is bounded by the limits of :func:`fit_quality`.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for text, page in _views(batch, 2):
+                rows = [batch.column(i).slice(at, len(text)) for i in (0, 1)]
+                views = [pa.array([r.tobytes() for r in v.astype("<f4")], pa.binary()) for v in (text, page)]
+                yield pa.RecordBatch.from_arrays([*rows, *views], ["key", "y", "text", "page"])
+                at += len(text)
+
+    sample = inputs.join(F.broadcast(chosen), "key").select("key", "y", "in_0", "in_1", "in_2", "in_3")
+    rows = sample.mapInArrow(run, f"key {inputs.schema['key'].dataType.simpleString()}, y double, text binary, page binary").toPandas()
+    return rows.sort_values(["key", "text", "page"], ignore_index=True)
+
+
+def _matrix(rows: pd.DataFrame, view: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[view]), "<f4").reshape(len(rows), -1)
+
+
+def sure_labels(spark: SparkSession, inputs: DataFrame, views: list[Linear]) -> DataFrame:
+    """``(key, view, y)`` for every document whose label a view is sure of."""
+    sent = spark.sparkContext.broadcast(views)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for features in _views(batch, 1):
+                keys = batch.column(0).slice(at, len(features[0]))
+                at += len(keys)
+                for v, (model, x) in enumerate(zip(sent.value, features, strict=True)):
+                    p = _sigmoid(model.logit(x))
+                    sure = np.flatnonzero(np.maximum(p, 1 - p) >= SURE)
+                    yield pa.RecordBatch.from_arrays([keys.take(pa.array(sure)), pa.array(np.full(len(sure), v, np.int32)), pa.array((p[sure] > 0.5).astype(float))], ["key", "view", "y"])
+
+    return inputs.select("key", "in_0", "in_1", "in_2", "in_3").mapInArrow(run, f"key {inputs.schema['key'].dataType.simpleString()}, view int, y double")
+
+
 def fit_quality(
     spark: SparkSession,
     docs: DataFrame,
@@ -210,47 +233,42 @@ def fit_quality(
     text_col: str = "text",
     label_col: str = "quality",
     labelled_limit: int = LABELLED_LIMIT,
-    pool_limit: int = POOL_LIMIT,
+    handed_limit: int = HANDED_LIMIT,
+    rounds: int = ROUNDS,
 ) -> QualityModel:
     """Fit the classifier from labels 0 and 1 for some of the documents.
 
     Null labels and labels of absent documents are ignored; repeated labels of
-    a document count by majority, ties not at all.
+    a document count by majority, ties not at all.  With labels of one class
+    only there is nothing to learn: every score is then the labels' mean, or 1
+    without any label.  Texts of any length are read whole, in blocks.
     """
-    order = F.xxhash64("key", F.lit(5))
     known = labels.select(F.col(id_col).alias("key"), F.col(label_col).cast("double").alias("y")).where("key is not null and y is not null")
     known = known.groupBy("key").agg(F.avg("y").alias("y")).where("y <> 0.5").select("key", F.round("y").alias("y"))
-    ids = docs.select(F.col(id_col).alias("key")).where("key is not null").distinct()
-    chosen = known.join(ids, "key", "left_semi").orderBy(order, "key").limit(labelled_limit)
-    pool = ids.join(known, "key", "left_anti").orderBy(order, "key").limit(pool_limit).select("key", F.lit(None).cast("double").alias("y"))
-    # The limits bound this table.
-    sample = docs.select(F.col(id_col).alias("key"), *_inputs(docs, text_col)).join(F.broadcast(chosen.union(pool)), "key")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for text, page in _views(batch, 2):
-                n = len(text)
-                rows = [batch.column(i).slice(at, n) for i in (0, 1)]
-                views = [pa.array([r.tobytes() for r in v.astype("<f4")], pa.binary()) for v in (text, page)]
-                yield pa.RecordBatch.from_arrays([*rows, *views], ["key", "y", "text", "page"])
-                at += n
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = sample.select("key", "y", "in_0", "in_1", "in_2", "in_3").mapInArrow(run, f"key {kind}, y double, text binary, page binary").toPandas()
-    rows = rows.sort_values(["key", "text", "page"], ignore_index=True)
+    inputs = docs.select(F.col(id_col).alias("key"), *_inputs(docs, text_col)).where("key is not null")
+    chosen = known.join(inputs.select("key"), "key", "left_semi").orderBy(F.xxhash64("key", F.lit(5)), "key").limit(labelled_limit)
+    rows = _feature_rows(inputs, chosen)
     y = rows["y"].to_numpy(float)
-    have = ~np.isnan(y)
-
-    def table(column: str, mask: np.ndarray) -> np.ndarray:
-        data = rows[column][mask]
-        return np.frombuffer(b"".join(data), "<f4").reshape(len(data), -1)
-
-    if not have.any():
-        return co_train((), np.empty(0), ())
-    widths = [len(rows[c][0]) // 4 for c in ("text", "page")]
-    pools = [table(c, ~have) if (~have).any() else np.empty((0, w), np.float32) for c, w in zip(("text", "page"), widths, strict=True)]
-    return co_train((table("text", have), table("page", have)), y[have], tuple(pools))
+    if len(y) < 10 or min(y.sum(), len(y) - y.sum()) < 2:
+        return QualityModel(None, None, None, None, None, float(y.mean()) if len(y) else 1.0)
+    labelled = _matrix(rows, "text"), _matrix(rows, "page")
+    # Every fifth labelled row is kept for calibration.
+    apart = np.zeros(len(y), bool)
+    for value in (0, 1):
+        apart[np.flatnonzero(y == value)[::5]] = True
+    fitted = labelled[0][~apart], labelled[1][~apart]
+    handed: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
+    views = _fit_views(fitted, y[~apart], handed)
+    for step in range(rounds):
+        sure = stored(spark, sure_labels(spark, inputs, views).join(known.select("key"), "key", "left_anti"), "sure-labels")
+        for v, view in enumerate(("text", "page")):
+            # The other view learns from what this one is sure of.
+            some = sure.where(F.col("view") == 1 - v).orderBy(F.xxhash64("key", F.lit(step)), "key").limit(handed_limit).select("key", "y").dropDuplicates(["key"])
+            new = _feature_rows(inputs, some)
+            if len(new):
+                handed[v].append((_matrix(new, view), new["y"].to_numpy(float)))
+        views = _fit_views(fitted, y[~apart], handed)
+    return _combine(*views, (labelled[0][apart], labelled[1][apart]), y[apart], float(y.mean()))
 
 
 def score_quality(spark: SparkSession, docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
