@@ -122,13 +122,14 @@ def judge_urls(spark: SparkSession, pages: DataFrame, links: DataFrame, rules: S
     host, path = url_host(url), url_path(url)
     key, found = free_name(pages, "url_node"), free_name(pages, "url_rule")
     judged = pages.withColumns({key: F.when(url.contains("://"), _node(url)), found: fitting_rule(host, path, rules)})
-    placed = judged.join(components.withColumnRenamed("node", "alias_node"), F.col(key) == F.col("alias_node"), "left")
-    placed = placed.withColumn(key, F.coalesce("component", key)).drop("alias_node", "component")
-    out = placed.join(by_root, F.col(key) == F.col("root"), "left")
+    node, component, top, shared = (free_name(judged, n) for n in ("alias_node", "component", "root", "alias_verdict"))
+    placed = judged.join(components.toDF(node, component), F.col(key) == F.col(node), "left")
+    placed = placed.withColumn(key, F.coalesce(component, key)).drop(node, component)
+    out = placed.join(by_root.toDF(top, shared), F.col(key) == F.col(top), "left")
     return out.select(
         *pages.columns,
         host.alias(names["host"]),
         path.alias(names["path"]),
         F.col(found)["rule"].alias(names["rule"]),
-        F.coalesce(F.col(found)["verdict"], "alias_verdict", F.lit(default)).alias(names["verdict"]),
+        F.coalesce(F.col(found)["verdict"], F.col(shared), F.lit(default)).alias(names["verdict"]),
     )
