@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.operators.joins import grid_join
+
 GENRE_SEPARATOR = "|"
 
 
@@ -47,7 +49,8 @@ def catalogued_movies(movies: DataFrame) -> DataFrame:
 
 def join_catalog(current: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per current rating and genre of its movie; uncatalogued movies drop out."""
-    return current.join(movie_genres(movies), "movie_id").select("user_id", "movie_id", "genre", "rating")
+    joined = grid_join(current.select("user_id", "movie_id", "rating"), movie_genres(movies), ["movie_id"], ["user_id"], ["genre"])
+    return joined.select("user_id", "movie_id", "genre", "rating")
 
 
 def item_means(current: DataFrame, movies: DataFrame) -> DataFrame:
@@ -64,7 +67,8 @@ def item_means(current: DataFrame, movies: DataFrame) -> DataFrame:
 def center_ratings(current: DataFrame, movies: DataFrame) -> DataFrame:
     """Each catalogued movie's current ratings minus the movie's mean rating."""
     means = item_means(current, movies).select("movie_id", F.col("mean_rating").alias("item_mean"))
-    return current.join(means, "movie_id").select(
+    joined = grid_join(current.select("user_id", "movie_id", "rating"), means, ["movie_id"], ["user_id"], ["item_mean"])
+    return joined.select(
         "user_id",
         "movie_id",
         "rating",

@@ -4,8 +4,9 @@ Each cluster is represented by ``m`` real rows (its exemplars) whose mean is
 its centroid.  A round assigns every point to the nearest centroid and lets
 each cluster keep the ``m`` candidates nearest its centroid among its
 exemplars and its assigned points.  Only the ``k * m`` exemplars (a
-parameter-sized table) carry from round to round; the points are read once
-per round and never leave the executors.
+parameter-sized table) carry from round to round, with their vectors; the points
+are read once per round, and each task keeps only its own nearest candidates, so
+neither ids nor vectors are shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from cadenza.functions.hashing import seeded_hash
 from cadenza.functions.vectors import distance_to_own_center
 from cadenza.operators.centroids import Centers, assign_nearest
 
+EXEMPLAR_COLUMNS = ["cluster_id", "track_id", "features"]
+EXEMPLAR_SCHEMA = "cluster_id int, track_id bigint, features array<double>"
+
 
 def seed_exemplars(points: DataFrame, k: int = 16, m: int = 10, seed: int = 42) -> DataFrame:
     """For each cluster c in 0..k-1, the m points with the smallest hash of '<seed>:<c>:<id>'.
@@ -33,11 +37,16 @@ def seed_exemplars(points: DataFrame, k: int = 16, m: int = 10, seed: int = 42)
     )
 
 
-def exemplar_centers(points: DataFrame, exemplars: DataFrame) -> Centers:
+def with_features(points: DataFrame, exemplars: DataFrame) -> DataFrame:
+    """The exemplars (cluster_id, track_id) with their vectors, as a table of k * m literal rows."""
+    rows = points.select("track_id", "features").join(F.broadcast(exemplars), "track_id").select(*EXEMPLAR_COLUMNS).collect()
+    return points.sparkSession.createDataFrame(rows, EXEMPLAR_SCHEMA)
+
+
+def exemplar_centers(exemplars: DataFrame) -> Centers:
     """Centroid of each cluster: the mean of its exemplars' vectors (collected, k*m rows)."""
-    rows = exemplars.join(points.select("track_id", "features"), "track_id").select("cluster_id", "features").collect()
     by: dict[int, list] = {}
-    for r in rows:
+    for r in exemplars.orderBy("cluster_id", "track_id").collect():
         by.setdefault(int(r.cluster_id), []).append(np.asarray(r.features, float))
     ids = sorted(by)
     return Centers(ids, np.array([np.mean(by[c], axis=0) for c in ids], dtype=float))
@@ -45,40 +54,35 @@ def exemplar_centers(points: DataFrame, exemplars: DataFrame) -> Centers:
 
 def assign_to_exemplars(points: DataFrame, exemplars: DataFrame) -> tuple[DataFrame, Centers]:
     """Every point with the nearest exemplar-mean centroid and its distance."""
-    centers = exemplar_centers(points, exemplars)
+    centers = exemplar_centers(exemplars)
     return assign_nearest(points, centers), centers
 
 
-def refresh_exemplars(
-    points: DataFrame, exemplars: DataFrame, assigned: DataFrame, centers: Centers, m: int = 10
-) -> DataFrame:
-    """Per cluster, the m candidates nearest the centroid (ties to smaller id), with distance.
+def _nearest_rows(rows: DataFrame, m: int) -> DataFrame:
+    w = Window.partitionBy("cluster_id").orderBy("distance", "track_id")
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= m).drop("_rn")
+
+
+def refresh_exemplars(exemplars: DataFrame, assigned: DataFrame, centers: Centers, m: int = 10) -> DataFrame:
+    """Per cluster, the m candidates nearest the centroid (ties to smaller id), with vector and distance.
 
     Candidates are the cluster's current exemplars and the points assigned
-    to it, each track once.
+    to it, each track once.  Only m assigned rows a cluster meet the exemplars.
     """
-    cands = (
-        exemplars.select("cluster_id", "track_id")
-        .unionByName(assigned.select("cluster_id", "track_id"))
-        .distinct()
-        .join(points.select("track_id", "features"), "track_id")
-    )
-    dist = distance_to_own_center("features", "cluster_id", centers.matrix, centers.ids)
-    w = Window.partitionBy("cluster_id").orderBy("distance", "track_id")
-    return (
-        cands.withColumn("distance", dist)
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") <= m)
-        .select("cluster_id", "track_id", "distance")
-    )
+    columns = [*EXEMPLAR_COLUMNS, "distance"]
+    own = distance_to_own_center("features", "cluster_id", centers.matrix, centers.ids)
+    kept = exemplars.select(*EXEMPLAR_COLUMNS, own.alias("distance"))
+    # The limit applies in each task before the shuffle.
+    new = _nearest_rows(assigned.select(*columns), m)
+    return _nearest_rows(kept.unionByName(new).dropDuplicates(["cluster_id", "track_id"]), m)
 
 
 def exemplar_fit(points: DataFrame, k: int = 16, m: int = 10, rounds: int = 10, seed: int = 42) -> DataFrame:
-    """Run ``rounds`` refresh rounds from the seeded exemplars; returns (cluster_id, track_id)."""
+    """Run ``rounds`` refresh rounds from the seeded exemplars; returns the last ones with their vectors."""
     spark = points.sparkSession
-    ex_rows = seed_exemplars(points, k, m, seed).collect()
+    exemplars = with_features(points, seed_exemplars(points, k, m, seed))
     for _ in range(rounds):
-        exemplars = spark.createDataFrame([(int(r.cluster_id), int(r.track_id)) for r in ex_rows], "cluster_id int, track_id bigint")
         assigned, centers = assign_to_exemplars(points, exemplars)
-        ex_rows = refresh_exemplars(points, exemplars, assigned, centers, m).select("cluster_id", "track_id").collect()
-    return spark.createDataFrame([(int(r.cluster_id), int(r.track_id)) for r in ex_rows], "cluster_id int, track_id bigint")
+        rows = refresh_exemplars(exemplars, assigned, centers, m).select(*EXEMPLAR_COLUMNS).collect()
+        exemplars = spark.createDataFrame(rows, EXEMPLAR_SCHEMA)
+    return exemplars

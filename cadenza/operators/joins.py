@@ -8,9 +8,13 @@ columns and copied to each of the ``s_right`` right buckets, and vice versa.
 Every (left row, right row) pair of the key meets in exactly one cell, so the
 result is exactly the plain join; a cell holds at most about
 ``rows_per_cell`` rows from each side.  Cold keys (most of them) get a single
-cell and no copies.  The table of hot keys has at most
-``total_rows / rows_per_cell`` rows; Spark's adaptive execution broadcasts it
-when its measured size is small and shuffles it otherwise.
+cell and no copies.
+
+The table of hot keys has at most ``total_rows / rows_per_cell`` rows, so it may
+itself need a shuffle.  The ``LOOKUP_KEYS`` hottest keys are therefore looked up
+first, from a broadcast table of bounded size, and their rows are spread before
+the rest of the table is consulted: no shuffle ever gathers the rows of one of
+them.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CELL = 2048
+# Hottest keys sent to every task; any other key has at most one row in so many.
+LOOKUP_KEYS = 10_000
 
 
 def hot_key_grid(
@@ -41,6 +47,18 @@ def hot_key_grid(
     )
 
 
+def _with_cells(side: DataFrame, grid: DataFrame, keys: Sequence[str], spread: Sequence[str]) -> DataFrame:
+    """``side`` with the bucket counts ``_sl`` and ``_sr`` of its key, 1 for cold keys."""
+    hottest = grid.orderBy(F.greatest("_sl", "_sr").desc(), *keys).limit(LOOKUP_KEYS)
+    hottest = F.broadcast(hottest.select(*keys, F.col("_sl").alias("_hl"), F.col("_sr").alias("_hr")))
+    # Rows with their counts need no match below; the hash only spreads them.
+    apart = F.when(F.col("_hl").isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(*spread))
+    rest = grid.withColumn("_apart", F.lit(0).cast("long"))
+    found = side.join(hottest, keys, "left").withColumn("_apart", apart).join(rest, [*keys, "_apart"], "left")
+    one = F.lit(1)
+    return found.select(*side.columns, F.coalesce("_hl", "_sl", one).alias("_sl"), F.coalesce("_hr", "_sr", one).alias("_sr"))
+
+
 def grid_join(
     left: DataFrame,
     right: DataFrame,
@@ -59,16 +77,15 @@ def grid_join(
     """
     keys = list(keys)
     grid = hot_key_grid(left, right, keys, rows_per_cell)
-    one = F.lit(1)
-    lg = left.join(grid, keys, "left").select(
+    lg = _with_cells(left, grid, keys, left_spread).select(
         *left.columns,
-        F.pmod(F.xxhash64(*left_spread), F.coalesce(F.col("_sl"), one)).alias("_cl"),
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_sr"), one) - 1)).alias("_cr"),
+        F.pmod(F.xxhash64(*left_spread), F.col("_sl")).alias("_cl"),
+        F.explode(F.sequence(F.lit(0), F.col("_sr") - 1)).alias("_cr"),
     )
-    rg = right.join(grid, keys, "left").select(
+    rg = _with_cells(right, grid, keys, right_spread).select(
         *[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns],
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_sl"), one) - 1)).alias("_rcl"),
-        F.pmod(F.xxhash64(*right_spread), F.coalesce(F.col("_sr"), one)).alias("_rcr"),
+        F.explode(F.sequence(F.lit(0), F.col("_sl") - 1)).alias("_rcl"),
+        F.pmod(F.xxhash64(*right_spread), F.col("_sr")).alias("_rcr"),
     )
     cond = [lg[k] == rg[f"_r_{k}"] for k in keys] + [lg["_cl"] == rg["_rcl"], lg["_cr"] == rg["_rcr"]]
     if condition is not None:

@@ -27,6 +27,7 @@ from cadenza.operators import (
     neighbors,
     profile,
     quality,
+    restarts,
 )
 from cadenza.operators.catalog import strip_spaces
 from cadenza.operators.centroids import Centers
@@ -222,9 +223,29 @@ def cluster_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assigned.select("track_id", "cluster_id")
 
 
+def group_outliers(spark: SparkSession, points: DataFrame, output_dir: str, k: int = K, starts: int = 10) -> DataFrame:
+    """Group ``points`` by k-means from several starts and mark the tightest result.
+
+    Writes ``groupings`` (start, track_id, cluster_id, distance, is_best), which
+    it returns, and ``summaries``: count, sum and sum of squares of each cluster
+    of the best start.
+    """
+    grouped, best = restarts.kmeans_restarts(stored(spark, points.select("track_id", "features"), "outliers"), k, FEATURE_DIM, starts)
+    is_best = F.col("start") == F.lit(-1 if best is None else best)
+    grouped.select("start", "track_id", "cluster_id", "distance", is_best.alias("is_best")).write.mode("overwrite").parquet(f"{output_dir}/groupings")
+    centroids.cluster_summaries(grouped.where(is_best), FEATURE_DIM).write.mode("overwrite").parquet(f"{output_dir}/summaries")
+    return spark.read.parquet(f"{output_dir}/groupings")
+
+
+def outlier_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlier tracks grouped from ten different starts."""
+    flagged = centroids.flag_outliers(_assigned(spark, tables_dir), THRESHOLD)
+    return group_outliers(spark, flagged.where("is_outlier"), work_dir(spark, "outlier_restarts"))
+
+
 def kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means with 16 clusters from the first-batch seeds, run to a fixed point."""
-    points = _points(spark, tables_dir).persist()
+    points = stored(spark, _points(spark, tables_dir), "points")
     assigned, _ = kmeans.kmeans(points, K, FEATURE_DIM, seeds=_seeds(points))
     return assigned.select("track_id", "cluster_id", "distance")
 
@@ -475,30 +496,30 @@ def seed_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_to_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean point with the nearest exemplar-mean centroid."""
     points = _points(spark, tables_dir).persist()
-    assigned, _ = exemplars.assign_to_exemplars(points, exemplars.seed_exemplars(points, K, 10))
+    assigned, _ = exemplars.assign_to_exemplars(points, exemplars.with_features(points, exemplars.seed_exemplars(points, K, 10)))
     return assigned.select("track_id", "cluster_id", "distance")
 
 
 def refresh_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One refresh round from the seeded exemplars."""
     points = _points(spark, tables_dir).persist()
-    seeds = exemplars.seed_exemplars(points, K, 10).persist()
+    seeds = exemplars.with_features(points, exemplars.seed_exemplars(points, K, 10))
     assigned, centers = exemplars.assign_to_exemplars(points, seeds)
-    return exemplars.refresh_exemplars(points, seeds, assigned, centers, 10)
+    return exemplars.refresh_exemplars(seeds, assigned, centers, 10).select("cluster_id", "track_id", "distance")
 
 
 def exemplar_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final exemplars after 10 rounds."""
-    points = _points(spark, tables_dir).persist()
-    return exemplars.exemplar_fit(points, K, 10, 10)
+    points = stored(spark, _points(spark, tables_dir), "points")
+    return exemplars.exemplar_fit(points, K, 10, 10).select("cluster_id", "track_id")
 
 
 def exemplar_clustering_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole exemplar job: 10 rounds, then the scatter rows of exemplars and recomputed centroids."""
-    points = _points(spark, tables_dir).persist()
+    points = stored(spark, _points(spark, tables_dir), "points")
     final = exemplars.exemplar_fit(points, K, 10, 10)
-    centers = exemplars.exemplar_centers(points, final)
-    pts = final.join(points, "track_id").select(
+    centers = exemplars.exemplar_centers(final)
+    pts = final.select(
         F.lit("point").alias("kind"),
         "track_id",
         "cluster_id",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.operators import catalog, evaluation, holdout, prediction, ratings, similarity
+from cadenza.operators import catalog, evaluation, factors, holdout, prediction, ratings, similarity
 from cadenza.operators.current_table import read_current, upsert_current
 from cadenza.session import stored, work_dir
 from cadenza.sources import csv
@@ -110,7 +110,7 @@ def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings with each genre of their movie."""
-    return catalog.join_catalog(_current(spark, tables_dir), _movies(spark, tables_dir))
+    return catalog.join_catalog(_stored_current(spark, tables_dir), _movies(spark, tables_dir))
 
 
 def item_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,12 +120,12 @@ def item_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def center_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings of catalogued movies minus the movie mean."""
-    return catalog.center_ratings(_current(spark, tables_dir), _movies(spark, tables_dir))
+    return catalog.center_ratings(_stored_current(spark, tables_dir), _movies(spark, tables_dir))
 
 
 def genre_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings, movies, users and mean rating per genre."""
-    return catalog.genre_rating_summary(_current(spark, tables_dir), _movies(spark, tables_dir))
+    return catalog.genre_rating_summary(_stored_current(spark, tables_dir), _movies(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- similarity
@@ -325,6 +325,31 @@ def fit_and_score(spark: SparkSession, movies: DataFrame, raw: DataFrame, output
     }
 
 
+def run_factor_recommender(spark: SparkSession, current: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Learn user and movie vectors from the training ratings and predict the held-out ones.
+
+    Writes ``user_vectors``, ``movie_vectors``, ``predictions`` and ``metrics``
+    (number of held-out ratings and root mean squared error) and returns them
+    read back.
+    """
+    train = stored(spark, holdout.training(current).select("user_id", "movie_id", "rating"), "training")
+    mean, users, movies = factors.fit_factors(spark, train)
+    held = holdout.holdout(current).select("user_id", "movie_id", "rating")
+    tables = {"user_vectors": users, "movie_vectors": movies, "predictions": factors.predict_from_factors(held, mean, users, movies)}
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+    miss = F.col("rating") - F.col("prediction")
+    scored = spark.read.parquet(f"{output_dir}/predictions")
+    scored.agg(F.count(F.lit(1)).alias("n_holdout"), F.sqrt(F.avg(miss * miss)).alias("rmse")).write.mode("overwrite").parquet(f"{output_dir}/metrics")
+    return {name: spark.read.parquet(f"{output_dir}/{name}") for name in [*tables, "metrics"]}
+
+
+def factor_recommender_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out ratings predicted from learned user and movie vectors."""
+    out = work_dir(spark, "factor_recommender_run")
+    return run_factor_recommender(spark, _stored_current(spark, tables_dir), out)["predictions"]
+
+
 def recommender_holdout_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole rating job over a folder of tables; returns the prediction rows."""
     out = work_dir(spark, "recommender_holdout_run")
