@@ -11,17 +11,16 @@ neither ids nor vectors are shuffled.
 
 from __future__ import annotations
 
+from itertools import groupby, islice
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import seeded_hash
-from cadenza.functions.vectors import distance_to_own_center
+from cadenza.functions.vectors import pairwise_distances
 from cadenza.operators.centroids import Centers, assign_nearest
 
-EXEMPLAR_COLUMNS = ["cluster_id", "track_id", "features"]
-EXEMPLAR_SCHEMA = "cluster_id int, track_id bigint, features array<double>"
-
 
 def seed_exemplars(points: DataFrame, k: int = 16, m: int = 10, seed: int = 42) -> DataFrame:
     """For each cluster c in 0..k-1, the m points with the smallest hash of '<seed>:<c>:<id>'.
@@ -37,52 +36,49 @@ def seed_exemplars(points: DataFrame, k: int = 16, m: int = 10, seed: int = 42)
     )
 
 
-def with_features(points: DataFrame, exemplars: DataFrame) -> DataFrame:
-    """The exemplars (cluster_id, track_id) with their vectors, as a table of k * m literal rows."""
-    rows = points.select("track_id", "features").join(F.broadcast(exemplars), "track_id").select(*EXEMPLAR_COLUMNS).collect()
-    return points.sparkSession.createDataFrame(rows, EXEMPLAR_SCHEMA)
+def with_features(points: DataFrame, exemplars: DataFrame) -> list[Row]:
+    """The k * m exemplars (cluster_id, track_id) with their vectors."""
+    return points.select("track_id", "features").join(F.broadcast(exemplars), "track_id").select("cluster_id", "track_id", "features").collect()
 
 
-def exemplar_centers(exemplars: DataFrame) -> Centers:
-    """Centroid of each cluster: the mean of its exemplars' vectors (collected, k*m rows)."""
+def exemplar_centers(exemplars: list[Row]) -> Centers:
+    """Centroid of each cluster: the mean of its exemplars' vectors."""
     by: dict[int, list] = {}
-    for r in exemplars.orderBy("cluster_id", "track_id").collect():
-        by.setdefault(int(r.cluster_id), []).append(np.asarray(r.features, float))
+    for r in sorted(exemplars, key=lambda r: (r.cluster_id, r.track_id)):
+        by.setdefault(r.cluster_id, []).append(r.features)
     ids = sorted(by)
-    return Centers(ids, np.array([np.mean(by[c], axis=0) for c in ids], dtype=float))
+    return Centers(ids, np.array([np.mean(np.array(by[c], dtype=float), axis=0) for c in ids], dtype=float))
 
 
-def assign_to_exemplars(points: DataFrame, exemplars: DataFrame) -> tuple[DataFrame, Centers]:
+def assign_to_exemplars(points: DataFrame, exemplars: list[Row]) -> tuple[DataFrame, Centers]:
     """Every point with the nearest exemplar-mean centroid and its distance."""
     centers = exemplar_centers(exemplars)
     return assign_nearest(points, centers), centers
 
 
-def _nearest_rows(rows: DataFrame, m: int) -> DataFrame:
-    w = Window.partitionBy("cluster_id").orderBy("distance", "track_id")
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= m).drop("_rn")
-
-
-def refresh_exemplars(exemplars: DataFrame, assigned: DataFrame, centers: Centers, m: int = 10) -> DataFrame:
+def refresh_exemplars(exemplars: list[Row], assigned: DataFrame, centers: Centers, m: int = 10) -> list[Row]:
     """Per cluster, the m candidates nearest the centroid (ties to smaller id), with vector and distance.
 
     Candidates are the cluster's current exemplars and the points assigned
-    to it, each track once.  Only m assigned rows a cluster meet the exemplars.
+    to it, each track once.  Of the assigned points only the m nearest of each
+    cluster leave the executors.
     """
-    columns = [*EXEMPLAR_COLUMNS, "distance"]
-    own = distance_to_own_center("features", "cluster_id", centers.matrix, centers.ids)
-    kept = exemplars.select(*EXEMPLAR_COLUMNS, own.alias("distance"))
+    w = Window.partitionBy("cluster_id").orderBy("distance", "track_id")
     # The limit applies in each task before the shuffle.
-    new = _nearest_rows(assigned.select(*columns), m)
-    return _nearest_rows(kept.unionByName(new).dropDuplicates(["cluster_id", "track_id"]), m)
-
-
-def exemplar_fit(points: DataFrame, k: int = 16, m: int = 10, rounds: int = 10, seed: int = 42) -> DataFrame:
-    """Run ``rounds`` refresh rounds from the seeded exemplars; returns the last ones with their vectors."""
-    spark = points.sparkSession
+    nearest = assigned.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= m)
+    found = {(r.cluster_id, r.track_id): r for r in nearest.select("cluster_id", "track_id", "features", "distance").collect()}
+    centroid = dict(zip(centers.ids, centers.matrix))
+    for r in exemplars:
+        distance = float(pairwise_distances(np.array([r.features], dtype=float), centroid[r.cluster_id][None])[0, 0])
+        found.setdefault((r.cluster_id, r.track_id), Row(cluster_id=r.cluster_id, track_id=r.track_id, features=r.features, distance=distance))
+    ranked = sorted(found.values(), key=lambda r: (r.cluster_id, r.distance, r.track_id))
+    return [r for _, rows in groupby(ranked, key=lambda r: r.cluster_id) for r in islice(rows, m)]
+
+
+def exemplar_fit(points: DataFrame, k: int = 16, m: int = 10, rounds: int = 10, seed: int = 42) -> list[Row]:
+    """The exemplars after ``rounds`` refresh rounds from the seeded ones, with their vectors."""
     exemplars = with_features(points, seed_exemplars(points, k, m, seed))
     for _ in range(rounds):
         assigned, centers = assign_to_exemplars(points, exemplars)
-        rows = refresh_exemplars(exemplars, assigned, centers, m).select(*EXEMPLAR_COLUMNS).collect()
-        exemplars = spark.createDataFrame(rows, EXEMPLAR_SCHEMA)
+        exemplars = refresh_exemplars(exemplars, assigned, centers, m)
     return exemplars

@@ -505,13 +505,15 @@ def refresh_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = _points(spark, tables_dir).persist()
     seeds = exemplars.with_features(points, exemplars.seed_exemplars(points, K, 10))
     assigned, centers = exemplars.assign_to_exemplars(points, seeds)
-    return exemplars.refresh_exemplars(seeds, assigned, centers, 10).select("cluster_id", "track_id", "distance")
+    rows = [(r.cluster_id, r.track_id, r.distance) for r in exemplars.refresh_exemplars(seeds, assigned, centers, 10)]
+    return spark.createDataFrame(rows, "cluster_id int, track_id bigint, distance double")
 
 
 def exemplar_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final exemplars after 10 rounds."""
     points = stored(spark, _points(spark, tables_dir), "points")
-    return exemplars.exemplar_fit(points, K, 10, 10).select("cluster_id", "track_id")
+    rows = [(r.cluster_id, r.track_id) for r in exemplars.exemplar_fit(points, K, 10, 10)]
+    return spark.createDataFrame(rows, "cluster_id int, track_id bigint")
 
 
 def exemplar_clustering_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -519,19 +521,11 @@ def exemplar_clustering_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = stored(spark, _points(spark, tables_dir), "points")
     final = exemplars.exemplar_fit(points, K, 10, 10)
     centers = exemplars.exemplar_centers(final)
-    pts = final.select(
-        F.lit("point").alias("kind"),
-        "track_id",
-        "cluster_id",
-        F.col("features")[0].alias("x"),
-        F.col("features")[1].alias("y"),
-    )
-    cent_rows = [(None, int(c), float(v[0]), float(v[1])) for c, v in zip(centers.ids, centers.matrix)]
-    cents = spark.createDataFrame(cent_rows, "track_id bigint, cluster_id int, x double, y double").select(
-        F.lit("centroid").alias("kind"), "track_id", "cluster_id", "x", "y"
-    )
+    rows = [("point", r.track_id, r.cluster_id, r.features[0], r.features[1]) for r in final]
+    rows += [("centroid", None, c, float(v[0]), float(v[1])) for c, v in zip(centers.ids, centers.matrix)]
     out = work_dir(spark, "exemplar_clustering_run")
-    pts.unionByName(cents).write.mode("overwrite").parquet(out)
+    chart = spark.createDataFrame(rows, "kind string, track_id bigint, cluster_id int, x double, y double")
+    chart.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
