@@ -2,13 +2,12 @@
 
 Linear measures (centroid, radius, density, diameter bounds) are plain
 aggregations and joins.  The exact diameter and the exact silhouette need
-every pairwise distance; they are computed block against block: points are
-hashed into blocks of at most ``block_rows``, each (anchor block, point
-block) pair meets in one task, and the task reduces its distance matrix in
-NumPy to per-anchor, per-cluster sums (or a per-cluster maximum) before
-anything is shuffled.  No pair is ever materialised as a row, and no task
-holds more than two blocks.  The sampled silhouette uses the same kernel with
-a bounded, hash-chosen anchor set, which makes it linear in the points.
+every pairwise distance; they are computed block against block (see
+:mod:`cadenza.operators.blocks`), and each task reduces its distance matrices in
+NumPy to per-anchor, per-cluster sums (or a per-cluster maximum) before anything
+is shuffled.  No pair is ever materialised as a row.  The sampled silhouette
+uses the same kernel with a bounded, hash-chosen anchor set, which makes it
+linear in the points.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pyspark import cloudpickle
 
@@ -30,9 +28,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from cadenza.functions.hashing import seeded_hash
-from cadenza.functions.vectors import element_means, euclidean_distance, stack_vectors
-
-BLOCK_ROWS = 2048
+from cadenza.functions.vectors import element_means, element_sums, euclidean_distance
+from cadenza.operators.blocks import BLOCK_ROWS, Block, Blocks, meet
 
 
 def centroids(points: DataFrame, cluster: str, dim: int) -> DataFrame:
@@ -67,64 +64,48 @@ def density(points: DataFrame, cluster: str, dim: int) -> DataFrame:
     return radius(points, cluster, dim).withColumn("density", density_column())
 
 
-def _with_blocks(df: DataFrame, id_col: str, own: str, other: str, n_own: int, n_other: int) -> DataFrame:
-    return df.withColumn(own, F.pmod(F.xxhash64(id_col), F.lit(n_own)).cast("int")).withColumn(
-        other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
-    )
+def _block_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    sq = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ y.T) + (y * y).sum(axis=1)[None, :]
+    return np.sqrt(np.maximum(sq, 0.0))
 
 
-def block_pairs(anchors: DataFrame, points: DataFrame, block_rows: int, id_col: str):
-    """Both sides cogrouped so that every block of anchors meets every block of points."""
-    na, npts = anchors.count(), points.count()
-    ba = max(1, math.ceil(na / block_rows))
-    bp = max(1, math.ceil(npts / block_rows))
-    left = _with_blocks(anchors, id_col, "_ab", "_pb", ba, bp)
-    # fresh column identities, so one DataFrame can meet itself
-    fresh = points.select(*[F.col(c).alias(c) for c in points.columns])
-    right = _with_blocks(fresh, id_col, "_pb", "_ab", bp, ba)
-    return left.groupBy("_ab", "_pb").cogroup(right.groupBy("_ab", "_pb"))
+def _distance_sums(clusters: list[tuple[int, int]]):
+    """Folds blocks into each anchor's sum of distances to every ``(labeling, cluster)``."""
+    index = np.array(clusters, dtype=np.int64)
 
+    def fold(state, anchors, others):
+        dist = _block_distances(anchors["features"], others["features"])
+        member = (others["labels"][:, index[:, 0]] == index[:, 1]).astype(float)
+        sums = dist @ member
+        return anchors["track_id"], sums if state is None else state[1] + sums
 
-def _block_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    sq = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ y.T) + (y * y).sum(axis=1)[None, :]
-    return np.sqrt(np.maximum(sq, 0.0))
+    def finish(state):
+        return pd.DataFrame({"track_id": state[0], "sums": list(state[1])})
 
+    return fold, finish
 
-SUMS_SCHEMA = T.StructType(
-    [
-        T.StructField("anchor_id", T.LongType()),
-        T.StructField("labeling", T.IntegerType()),
-        T.StructField("cluster", T.LongType()),
-        T.StructField("dist_sum", T.DoubleType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-
-
-def _cluster_distance_sums(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    if left.empty or right.empty:
-        return pd.DataFrame({f.name: [] for f in SUMS_SCHEMA.fields})
-    x = stack_vectors(left["features"])
-    y = stack_vectors(right["features"])
-    dist = _block_distances(x, y)
-    labels = np.vstack(right["labels"].to_numpy()).astype(np.int64)
-    ids = left["track_id"].to_numpy(dtype=np.int64)
-    parts = []
-    for lab in range(labels.shape[1]):
-        for c in np.unique(labels[:, lab]):
-            mask = labels[:, lab] == c
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "anchor_id": ids,
-                        "labeling": np.int32(lab),
-                        "cluster": np.int64(c),
-                        "dist_sum": dist[:, mask].sum(axis=1),
-                        "n": np.int64(mask.sum()),
-                    }
-                )
-            )
-    return pd.concat(parts, ignore_index=True)
+
+def _scores(clusters: list[tuple[int, int]], sizes: list[int], labelings: int):
+    index, counts = np.array(clusters, dtype=np.int64), np.array(sizes, dtype=float)
+
+    @F.pandas_udf("array<double>")
+    def score(sums: pd.Series, labels: pd.Series) -> pd.Series:
+        if len(sums) == 0:
+            return pd.Series([], dtype=object)
+        total, own = np.vstack(sums.to_numpy()), np.vstack(labels.to_numpy())
+        out = np.empty((len(total), labelings))
+        for i in range(labelings):
+            at = index[:, 0] == i
+            is_own = own[:, [i]] == index[at, 1]
+            n = is_own @ counts[at]
+            a = np.where(is_own, total[:, at], 0.0).sum(axis=1) / np.maximum(n - 1, 1)
+            b = np.where(is_own, np.inf, total[:, at] / counts[at]).min(axis=1)
+            most = np.maximum(a, b)
+            scored = np.where((n <= 1) | (most == 0), 0.0, (b - a) / np.where(most == 0, 1.0, most)) if at.sum() > 1 else np.nan
+            out[:, i] = scored
+        return pd.Series(list(out))
+
+    return score
 
 
 def silhouette_samples(
@@ -138,32 +119,17 @@ def silhouette_samples(
     to another cluster; 0 for a singleton or when a = b = 0; null when the
     labeling has a single cluster.
     """
-    sel = ["track_id", "features", "labels"]
-    sums = (
-        block_pairs(anchors.select(*sel), points.select(*sel), block_rows, "track_id")
-        .applyInPandas(_cluster_distance_sums, SUMS_SCHEMA)
-        .groupBy("anchor_id", "labeling", "cluster")
-        .agg(F.sum("dist_sum").alias("dist_sum"), F.sum("n").alias("n"))
-    )
-    own = anchors.select(
-        F.col("track_id").alias("anchor_id"), F.posexplode("labels").alias("labeling", "own_cluster")
-    ).withColumn("own_cluster", F.col("own_cluster").cast("long"))
-    joined = sums.join(own, ["anchor_id", "labeling"])
-    is_own = F.col("cluster") == F.col("own_cluster")
-    per = joined.groupBy("anchor_id", "labeling").agg(
-        F.max(F.when(is_own, F.col("n"))).alias("own_n"),
-        F.max(F.when(is_own, F.col("dist_sum"))).alias("own_sum"),
-        F.min(F.when(~is_own, F.col("dist_sum") / F.col("n"))).alias("b"),
-    )
-    a = F.col("own_sum") / (F.col("own_n") - 1)
-    denom = F.greatest(a, F.col("b"))
-    score = (
-        F.when(F.col("b").isNull(), F.lit(None).cast("double"))
-        .when(F.col("own_n") <= 1, F.lit(0.0))
-        .when(denom == 0, F.lit(0.0))
-        .otherwise((F.col("b") - a) / denom)
-    )
-    return per.select(F.col("anchor_id").alias("track_id"), "labeling", score.alias("score"))
+    sizes = points.select(F.posexplode("labels").alias("labeling", "cluster")).groupBy("labeling", "cluster").count().orderBy("labeling", "cluster").collect()
+    if not sizes:
+        return points.sparkSession.createDataFrame([], "track_id bigint, labeling int, score double")
+    clusters = [(r["labeling"], r["cluster"]) for r in sizes]
+    packed = Blocks(points.select("track_id", "features", "labels"), block_rows)
+    own = packed if anchors is points else Blocks(anchors.select("track_id", "features", "labels"), block_rows)
+    sums = meet(own, packed, *_distance_sums(clusters), "track_id long, sums array<double>")
+    sums = sums.groupBy("track_id").agg(element_sums("sums").alias("sums")).join(anchors.select("track_id", "labels"), "track_id")
+    score = _scores(clusters, [r["count"] for r in sizes], clusters[-1][0] + 1)
+    scored = sums.select("track_id", F.posexplode(score("sums", "labels")).alias("labeling", "score"))
+    return scored.withColumn("score", F.when(~F.isnan("score"), F.col("score")))
 
 
 def silhouette(points: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -198,26 +164,18 @@ def silhouette_sampled(
     )
 
 
-DIAMETER_SCHEMA = T.StructType(
-    [T.StructField("cluster", T.LongType()), T.StructField("diameter", T.DoubleType())]
-)
-
-
-def _within_cluster_max(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    if left.empty or right.empty:
-        return pd.DataFrame({"cluster": [], "diameter": []})
-    out = []
-    lc = left["cluster"].to_numpy(dtype=np.int64)
-    rc = right["cluster"].to_numpy(dtype=np.int64)
-    for c in np.intersect1d(np.unique(lc), np.unique(rc)):
-        x = stack_vectors(left["features"][lc == c])
-        y = stack_vectors(right["features"][rc == c])
+def _widest(state: dict | None, left: Block, right: Block) -> dict:
+    """The largest distance so far within each cluster."""
+    state = {} if state is None else state
+    lc, rc = left["cluster"], right["cluster"]
+    for c in np.intersect1d(lc, rc).tolist():
+        x, y = left["features"][lc == c], right["features"][rc == c]
         dist = _block_distances(x, y)
         # The expanded square leaves a rounding error; the largest pair is measured anew.
-        dist[left["track_id"].to_numpy()[lc == c][:, None] == right["track_id"].to_numpy()[rc == c][None, :]] = 0.0
+        dist[left["track_id"][lc == c][:, None] == right["track_id"][rc == c][None, :]] = 0.0
         i, j = np.unravel_index(dist.argmax(), dist.shape)
-        out.append((int(c), float(np.linalg.norm(x[i] - y[j])) if dist[i, j] > 0 else 0.0))
-    return pd.DataFrame(out, columns=["cluster", "diameter"])
+        state[c] = max(state.get(c, 0.0), float(np.linalg.norm(x[i] - y[j])) if dist[i, j] > 0 else 0.0)
+    return state
 
 
 def diameter(points: DataFrame, cluster: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -225,10 +183,10 @@ def diameter(points: DataFrame, cluster: str, block_rows: int = BLOCK_ROWS) -> D
 
     ``cluster`` must be an integer column.
     """
-    sel = points.select("track_id", "features", F.col(cluster).cast("long").alias("cluster"))
+    blocks = Blocks(points.select("track_id", "features", F.col(cluster).cast("long").alias("cluster")), block_rows)
     return (
-        block_pairs(sel, sel, block_rows, "track_id")
-        .applyInPandas(_within_cluster_max, DIAMETER_SCHEMA)
+        # A pair of blocks need not meet both ways.
+        meet(blocks, blocks, _widest, lambda found: pd.DataFrame(found.items(), columns=["cluster", "diameter"]), "cluster long, diameter double", lambda a, b: a("block") <= b("block"))
         .groupBy("cluster")
         .agg(F.max("diameter").alias("diameter"))
         .withColumnRenamed("cluster", cluster)
