@@ -5,7 +5,7 @@ import io
 
 import numpy as np
 
-from cadenza.operators import quality
+from cadenza.operators import neighbors, quality
 
 
 def shuffles(df) -> int:
@@ -30,3 +30,14 @@ def test_scores_and_diameters_copy_no_points(spark):
     other = {(r["track_id"], r["labeling"]): r["score"] for r in quality.silhouette_samples(pts, pts).collect()}
     assert len(one) == 90
     assert all(np.isclose(one[k], other[k]) for k in other)
+
+
+def test_neighbours_copy_no_points(spark):
+    pts = points(spark, 90).select("track_id", "features")
+    found = neighbors.nearest_neighbors(spark, pts, 3, block_rows=7)
+    assert shuffles(found) == 1
+    x = np.array([r["features"] for r in pts.orderBy("track_id").collect()])
+    far = np.linalg.norm(x[:, None] - x, axis=2)
+    np.fill_diagonal(far, np.inf)
+    expected = {(i, n + 1): int(j) for i, row in enumerate(far) for n, j in enumerate(np.argsort(row)[:3])}
+    assert {(r["track_id"], r["rank"]): r["neighbor_id"] for r in found.collect()} == expected
