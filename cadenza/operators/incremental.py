@@ -24,14 +24,21 @@ complete batch, and replaying a batch overwrites its own partitions.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.vectors import distance_to_own_center
+from cadenza.functions.hashing import seeded_hash
+from cadenza.functions.vectors import distance_to_own_center, pairwise_distances, stack_vectors
+from cadenza.operators import centroids, merge
 from cadenza.operators.centroids import (
+    SEED,
     Centers,
     Summary,
     assign_nearest,
@@ -39,10 +46,18 @@ from cadenza.operators.centroids import (
     collect_summaries,
     flag_outliers,
 )
-from cadenza.operators.kmeans import kmeans
+from cadenza.operators.kmeans import kmeans, settled_labels
 from cadenza.operators.merge import merge_to_k
 from cadenza.session import read_if_written
 
+# The steps of a small batch are shipped to executors by value, so the tasks need
+# NumPy and pandas there but not a copy of this package.
+for module in (sys.modules[__name__], centroids, merge):
+    cloudpickle.register_pickle_by_value(module)
+
+# Batches of at most so many points take all their steps in one task.
+SMALL_BATCH_ROWS = 16_384
+
 SUMMARY_SCHEMA = "cluster_id int, n bigint, sum array<double>, sumsq array<double>, position array<double>"
 META_SCHEMA = "next_id int, alias_from array<int>, alias_to array<int>"
 
@@ -79,11 +94,74 @@ def _relabel(col: str, mapping: dict[int, int]):
     return F.coalesce(F.element_at(F.create_map(*pairs), F.col(col)), F.col(col)).cast("int")
 
 
+def _summed(x: np.ndarray, labels: np.ndarray) -> list[Summary]:
+    found = []
+    for c in np.unique(labels).tolist():
+        rows = x[labels == c]
+        found.append(Summary(c, len(rows), rows.sum(axis=0), (rows * rows).sum(axis=0)))
+    return found
+
+
+def _outlier_labels(ids: np.ndarray, x: np.ndarray, hashes: np.ndarray, k: int, offset: int) -> np.ndarray:
+    """New clusters of outliers: k-means from the points with the smallest hashes."""
+    first = np.lexsort((ids, hashes))[:k]
+    if len(ids) <= k:
+        labels = np.empty(len(ids), dtype=np.int64)
+        labels[first] = offset + np.arange(len(first))
+        return labels
+    return settled_labels(x, Centers(list(range(offset, offset + len(first))), x[first]))
+
+
+def _small_batch(points: DataFrame, state: ClusterState, k: int, threshold: float, iterations: int) -> tuple[ClusterState, DataFrame, list[DataFrame]]:
+    """:func:`process_batch` for at most ``SMALL_BATCH_ROWS`` points, as one task."""
+    before, next_id = state.clusters, state.next_id
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(parts), ignore_index=True)
+        ids, x, hashes = rows["track_id"].to_numpy(), stack_vectors(rows["features"]), rows["_h"].to_numpy()
+        merged, owner = before, {}
+        labels = np.empty(len(ids), dtype=np.int64)
+        for it in range(iterations):
+            ordered = sorted(merged, key=lambda s: s.cluster_id)
+            dist = pairwise_distances(x, np.array([s.centroid for s in ordered], dtype=float))
+            labels = np.array([s.cluster_id for s in ordered])[dist.argmin(axis=1)]
+            far = dist.min(axis=1) > threshold
+            updated = {s.cluster_id: Summary(s.cluster_id, s.n, s.sum, s.sumsq, s.position) for s in before}
+            for s in _summed(x[~far], labels[~far]):
+                if s.cluster_id in updated:
+                    updated[s.cluster_id].add(s)
+                else:
+                    updated[s.cluster_id] = s
+            if far.any():
+                labels[far] = _outlier_labels(ids[far], x[far], hashes[far], k, next_id + it * k)
+            merged, owner = merge.merge_to_k([s for s in updated.values() if s.n > 0] + _summed(x[far], labels[far]), k)
+        yield pd.DataFrame({"track_id": ids, "cluster_id": [owner[c] for c in labels.tolist()]})
+        gone = [[c for c, into in owner.items() if into == s.cluster_id] for s in merged]
+        yield pd.DataFrame({"cluster_id": [s.cluster_id for s in merged], "n": [s.n for s in merged], "sum": [s.sum for s in merged], "sumsq": [s.sumsq for s in merged], "owned": gone})
+
+    def aligned(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in run(parts):
+            full = part.reindex(columns=["track_id", "cluster_id", "n", "sum", "sumsq", "owned"])
+            yield full.astype({"track_id": "Int64", "n": "Int64"}).astype({c: object for c in ("sum", "sumsq", "owned")}).where(full.notna(), None)
+
+    hashed = points.select("track_id", "features", seeded_hash(SEED, "track_id").alias("_h"))
+    schema = "track_id bigint, cluster_id int, n bigint, sum array<double>, sumsq array<double>, owned array<int>"
+    found = hashed.coalesce(1).mapInPandas(aligned, schema).persist()
+    rows = found.where("track_id is null").collect()
+    merged = [Summary(r.cluster_id, r.n, np.asarray(r["sum"], float), np.asarray(r["sumsq"], float)) for r in rows]
+    owner = {c: r.cluster_id for r in rows for c in r.owned}
+    aliases = state.aliases | {s.cluster_id: owner[s.cluster_id] for s in before if owner.get(s.cluster_id, s.cluster_id) != s.cluster_id}
+    new_state = ClusterState(sorted(merged, key=lambda s: s.cluster_id), next_id + iterations * k, aliases, state.last_batch)
+    return new_state, found.where("track_id is not null").select("track_id", "cluster_id"), [found]
+
+
 def process_batch(
     points: DataFrame, state: ClusterState, k: int, threshold: float, iterations: int, dim: int
 ) -> tuple[ClusterState, DataFrame, list[DataFrame]]:
     """One batch; returns the new state, the batch's (track_id, cluster_id) rows, and
     the cached frames behind them, to be released once the rows are written."""
+    if points.count() <= SMALL_BATCH_ROWS:
+        return _small_batch(points, state, k, threshold, iterations)
     held: list[DataFrame] = []
     pre = {s.cluster_id: s for s in state.clusters}
     positions = _positions(state.clusters)
@@ -171,12 +249,13 @@ def save_batch(spark: SparkSession, state_dir: str, batch_id: int, state: Cluste
         (s.cluster_id, int(s.n), [float(v) for v in s.sum], [float(v) for v in s.sumsq], None)
         for s in state.clusters
     ]
-    spark.createDataFrame(rows, SUMMARY_SCHEMA).withColumn("batch_id", F.lit(int(batch_id))).write.mode(
+    # From pandas, these few rows are part of the plan and need no Python task.
+    spark.createDataFrame(pd.DataFrame(rows, columns=["cluster_id", "n", "sum", "sumsq", "position"]), SUMMARY_SCHEMA).coalesce(1).withColumn("batch_id", F.lit(int(batch_id))).write.mode(
         "overwrite"
     ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state_dir}/summaries")
     keys = sorted(state.aliases)
     meta = [(int(state.next_id), [int(a) for a in keys], [int(state.aliases[a]) for a in keys])]
-    spark.createDataFrame(meta, META_SCHEMA).withColumn("batch_id", F.lit(int(batch_id))).write.mode(
+    spark.createDataFrame(pd.DataFrame(meta, columns=["next_id", "alias_from", "alias_to"]), META_SCHEMA).coalesce(1).withColumn("batch_id", F.lit(int(batch_id))).write.mode(
         "overwrite"
     ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state_dir}/meta")
 
