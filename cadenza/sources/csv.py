@@ -13,6 +13,8 @@ never become data.  Names are the header levels joined with ``_``.
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,8 +69,16 @@ def _raw(spark: SparkSession, path: str) -> DataFrame:
 
 
 def header_names(spark: SparkSession, path: str, levels: int) -> list[str]:
-    """Column names from the first ``levels`` rows, joined with ``_`` (empty parts skipped)."""
-    head = _raw(spark, path).limit(levels).collect()
+    """Column names from the first ``levels`` rows, joined with ``_`` (empty parts skipped).
+
+    In a folder, the header rows stand in the first file that has any rows.
+    """
+    raw, head = _raw(spark, path), []
+    for file in sorted(raw.inputFiles()):
+        # Both names are encoded, but may write the scheme with one or three slashes.
+        head = raw.where(F.endswith(F.col("_metadata.file_path"), F.lit(urlsplit(file).path))).limit(levels).collect()
+        if head:
+            break
     width = len(head[0]) if head else 0
     names = []
     for i in range(width):
