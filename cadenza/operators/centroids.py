@@ -53,8 +53,12 @@ class Summary:
 
 
 def first_batch(vectors: DataFrame, batch_rows: int = 1000) -> DataFrame:
-    """The ``batch_rows`` points with the smallest track ids."""
-    return vectors.orderBy("track_id").limit(batch_rows)
+    """The ``batch_rows`` points with the smallest track ids.
+
+    Only ids are sorted; the vectors are read for the chosen ones.
+    """
+    first = vectors.select("track_id").orderBy("track_id").limit(batch_rows)
+    return vectors.join(F.broadcast(first), "track_id", "left_semi")
 
 
 def hash_seeds(points: DataFrame, k: int, seed: int = SEED) -> DataFrame:
