@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -55,7 +55,7 @@ from cadenza.session import read_if_written
 for module in (sys.modules[__name__], centroids, merge):
     cloudpickle.register_pickle_by_value(module)
 
-# Batches of at most so many points take all their steps in one task.
+# Batches of at most so many points, alone or together, take all their steps in one task.
 SMALL_BATCH_ROWS = 16_384
 
 SUMMARY_SCHEMA = "cluster_id int, n bigint, sum array<double>, sumsq array<double>, position array<double>"
@@ -112,12 +112,15 @@ def _outlier_labels(ids: np.ndarray, x: np.ndarray, hashes: np.ndarray, k: int,
     return settled_labels(x, Centers(list(range(offset, offset + len(first))), x[first]))
 
 
-def _small_batch(points: DataFrame, state: ClusterState, k: int, threshold: float, iterations: int) -> tuple[ClusterState, DataFrame, list[DataFrame]]:
-    """:func:`process_batch` for at most ``SMALL_BATCH_ROWS`` points, as one task."""
-    before, next_id = state.clusters, state.next_id
+def _small_batches(points: DataFrame, state: ClusterState, batch_ids: list[int], k: int, threshold: float, iterations: int) -> tuple[list[ClusterState], DataFrame]:
+    """:func:`process_batch` for batches that follow each other, as one task.
 
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(parts), ignore_index=True)
+    ``points`` has a ``batch_id`` and at most ``SMALL_BATCH_ROWS`` rows.  Returns the
+    state after each batch and the cached (track_id, cluster_id, batch_id) rows.
+    """
+    start, first_id = state.clusters, state.next_id
+
+    def one(rows: pd.DataFrame, before: list[Summary], next_id: int) -> tuple[np.ndarray, list[Summary], dict[int, int]]:
         ids, x, hashes = rows["track_id"].to_numpy(), stack_vectors(rows["features"]), rows["_h"].to_numpy()
         merged, owner = before, {}
         labels = np.empty(len(ids), dtype=np.int64)
@@ -135,24 +138,36 @@ def _small_batch(points: DataFrame, state: ClusterState, k: int, threshold: floa
             if far.any():
                 labels[far] = _outlier_labels(ids[far], x[far], hashes[far], k, next_id + it * k)
             merged, owner = merge.merge_to_k([s for s in updated.values() if s.n > 0] + _summed(x[far], labels[far]), k)
-        yield pd.DataFrame({"track_id": ids, "cluster_id": [owner[c] for c in labels.tolist()]})
-        gone = [[c for c, into in owner.items() if into == s.cluster_id] for s in merged]
-        yield pd.DataFrame({"cluster_id": [s.cluster_id for s in merged], "n": [s.n for s in merged], "sum": [s.sum for s in merged], "sumsq": [s.sumsq for s in merged], "owned": gone})
+        return labels, merged, owner
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        clusters, next_id = start, first_id
+        for batch, rows in pd.concat(list(parts), ignore_index=True).groupby("batch_id", sort=True):
+            labels, clusters, owner = one(rows, clusters, next_id)
+            next_id += iterations * k
+            yield pd.DataFrame({"batch_id": batch, "track_id": rows["track_id"].to_numpy(), "cluster_id": [owner[c] for c in labels.tolist()]})
+            gone = [[c for c, into in owner.items() if into == s.cluster_id] for s in clusters]
+            yield pd.DataFrame({"batch_id": batch, "cluster_id": [s.cluster_id for s in clusters], "n": [s.n for s in clusters], "sum": [s.sum for s in clusters], "sumsq": [s.sumsq for s in clusters], "owned": gone})
 
     def aligned(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in run(parts):
-            full = part.reindex(columns=["track_id", "cluster_id", "n", "sum", "sumsq", "owned"])
+            full = part.reindex(columns=["batch_id", "track_id", "cluster_id", "n", "sum", "sumsq", "owned"])
             yield full.astype({"track_id": "Int64", "n": "Int64"}).astype({c: object for c in ("sum", "sumsq", "owned")}).where(full.notna(), None)
 
-    hashed = points.select("track_id", "features", seeded_hash(SEED, "track_id").alias("_h"))
-    schema = "track_id bigint, cluster_id int, n bigint, sum array<double>, sumsq array<double>, owned array<int>"
+    hashed = points.select("batch_id", "track_id", "features", seeded_hash(SEED, "track_id").alias("_h"))
+    schema = "batch_id bigint, track_id bigint, cluster_id int, n bigint, sum array<double>, sumsq array<double>, owned array<int>"
     found = hashed.coalesce(1).mapInPandas(aligned, schema).persist()
-    rows = found.where("track_id is null").collect()
-    merged = [Summary(r.cluster_id, r.n, np.asarray(r["sum"], float), np.asarray(r["sumsq"], float)) for r in rows]
-    owner = {c: r.cluster_id for r in rows for c in r.owned}
-    aliases = state.aliases | {s.cluster_id: owner[s.cluster_id] for s in before if owner.get(s.cluster_id, s.cluster_id) != s.cluster_id}
-    new_state = ClusterState(sorted(merged, key=lambda s: s.cluster_id), next_id + iterations * k, aliases, state.last_batch)
-    return new_state, found.where("track_id is not null").select("track_id", "cluster_id"), [found]
+    after: dict[int, list] = {b: [] for b in batch_ids}
+    for r in found.where("track_id is null").collect():
+        after[r.batch_id].append(r)
+    states = []
+    for b in batch_ids:
+        merged = [Summary(r.cluster_id, r.n, np.asarray(r["sum"], float), np.asarray(r["sumsq"], float)) for r in after[b]]
+        owner = {c: r.cluster_id for r in after[b] for c in r.owned}
+        aliases = state.aliases | {s.cluster_id: owner[s.cluster_id] for s in state.clusters if owner.get(s.cluster_id, s.cluster_id) != s.cluster_id}
+        state = ClusterState(sorted(merged, key=lambda s: s.cluster_id), state.next_id + iterations * k, aliases, b)
+        states.append(state)
+    return states, found
 
 
 def process_batch(
@@ -161,7 +176,9 @@ def process_batch(
     """One batch; returns the new state, the batch's (track_id, cluster_id) rows, and
     the cached frames behind them, to be released once the rows are written."""
     if points.count() <= SMALL_BATCH_ROWS:
-        return _small_batch(points, state, k, threshold, iterations)
+        (after,), found = _small_batches(points.withColumn("batch_id", F.lit(0).cast("long")), state, [0], k, threshold, iterations)
+        after.last_batch = state.last_batch
+        return after, found.where("track_id is not null").select("track_id", "cluster_id"), [found]
     held: list[DataFrame] = []
     pre = {s.cluster_id: s for s in state.clusters}
     positions = _positions(state.clusters)
@@ -240,24 +257,30 @@ def resolve_aliases(aliases: dict[int, int]) -> dict[int, int]:
 # ---------------------------------------------------------------- persistence
 
 
-def save_batch(spark: SparkSession, state_dir: str, batch_id: int, state: ClusterState, membership: DataFrame) -> None:
-    """Write the batch's membership, then summaries, then the id map (the completion mark)."""
-    membership.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(f"{state_dir}/membership")
+def _write_batches(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
+def save_batches(spark: SparkSession, state_dir: str, states: list[ClusterState], membership: DataFrame) -> None:
+    """Write the membership of some batches (with ``batch_id``), then the summaries after
+    each of them, then the id maps (the completion mark)."""
+    _write_batches(membership, f"{state_dir}/membership")
     rows = [
-        (s.cluster_id, int(s.n), [float(v) for v in s.sum], [float(v) for v in s.sumsq], None)
+        (s.cluster_id, int(s.n), [float(v) for v in s.sum], [float(v) for v in s.sumsq], None, int(state.last_batch))
+        for state in states
         for s in state.clusters
     ]
     # From pandas, these few rows are part of the plan and need no Python task.
-    spark.createDataFrame(pd.DataFrame(rows, columns=["cluster_id", "n", "sum", "sumsq", "position"]), SUMMARY_SCHEMA).coalesce(1).withColumn("batch_id", F.lit(int(batch_id))).write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state_dir}/summaries")
-    keys = sorted(state.aliases)
-    meta = [(int(state.next_id), [int(a) for a in keys], [int(state.aliases[a]) for a in keys])]
-    spark.createDataFrame(pd.DataFrame(meta, columns=["next_id", "alias_from", "alias_to"]), META_SCHEMA).coalesce(1).withColumn("batch_id", F.lit(int(batch_id))).write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state_dir}/meta")
+    summaries = pd.DataFrame(rows, columns=["cluster_id", "n", "sum", "sumsq", "position", "batch_id"])
+    _write_batches(spark.createDataFrame(summaries, f"{SUMMARY_SCHEMA}, batch_id int").coalesce(1), f"{state_dir}/summaries")
+    meta = [(int(s.next_id), [int(a) for a in sorted(s.aliases)], [int(s.aliases[a]) for a in sorted(s.aliases)], int(s.last_batch)) for s in states]
+    marks = pd.DataFrame(meta, columns=["next_id", "alias_from", "alias_to", "batch_id"])
+    _write_batches(spark.createDataFrame(marks, f"{META_SCHEMA}, batch_id int").coalesce(1), f"{state_dir}/meta")
+
+
+def save_batch(spark: SparkSession, state_dir: str, batch_id: int, state: ClusterState, membership: DataFrame) -> None:
+    """:func:`save_batches` for one batch."""
+    save_batches(spark, state_dir, [replace(state, last_batch=batch_id)], membership.withColumn("batch_id", F.lit(int(batch_id))))
 
 
 def completed_batches(spark: SparkSession, state_dir: str) -> list[int]:
@@ -283,7 +306,12 @@ def read_membership(spark: SparkSession, state_dir: str, state: ClusterState, up
     members = spark.read.parquet(f"{state_dir}/membership")
     if upto is not None:
         members = members.where(F.col("batch_id") <= upto)
-    return members.select("track_id", _relabel("cluster_id", resolve_aliases(state.aliases)).alias("cluster_id"))
+    # The map grows with the batches, so it is joined as a table and not part of the plan.
+    final = resolve_aliases(state.aliases)
+    if not final:
+        return members.select("track_id", "cluster_id")
+    moved = spark.createDataFrame(pd.DataFrame({"cluster_id": list(final.keys()), "_into": list(final.values())}), "cluster_id int, _into int")
+    return members.join(F.broadcast(moved), "cluster_id", "left").select("track_id", F.coalesce("_into", "cluster_id").alias("cluster_id"))
 
 
 def fit_batches(
@@ -303,19 +331,38 @@ def fit_batches(
     """
     done = completed_batches(spark, state_dir)
     state = load_state(spark, state_dir, done[-1]) if done else initial_state(seeds)
-    batch_ids = sorted(int(r.batch_id) for r in batch_points.select("batch_id").distinct().collect())
-    for b in batch_ids:
-        if done and b <= done[-1]:
+    sizes = {int(r.batch_id): r["count"] for r in batch_points.groupBy("batch_id").count().collect()}
+    for together in runs_of_batches({b: sizes[b] for b in sorted(sizes) if not done or b > done[-1]}):
+        pts = batch_points.where(F.col("batch_id").between(together[0], together[-1]))
+        if sum(sizes[b] for b in together) <= SMALL_BATCH_ROWS:
+            states, found = _small_batches(pts, state, together, k, threshold, iterations)
+            save_batches(spark, state_dir, states, found.where("track_id is not null").select("track_id", "cluster_id", "batch_id"))
+            state = states[-1]
+            found.unpersist()
             continue
-        pts = batch_points.where(F.col("batch_id") == b).select("track_id", "features").persist()
+        pts = pts.select("track_id", "features").persist()
         state, membership, held = process_batch(pts, state, k, threshold, iterations, dim)
-        state.last_batch = b
-        save_batch(spark, state_dir, b, state, membership)
+        state.last_batch = together[0]
+        save_batch(spark, state_dir, together[0], state, membership)
         release(held)
         pts.unpersist()
     return state
 
 
+def runs_of_batches(sizes: dict[int, int]) -> list[list[int]]:
+    """Batches in their order, put together while they have at most ``SMALL_BATCH_ROWS`` points."""
+    runs: list[list[int]] = []
+    held = 0
+    for batch, n in sizes.items():
+        if runs and held + n <= SMALL_BATCH_ROWS:
+            runs[-1].append(batch)
+            held += n
+        else:
+            runs.append([batch])
+            held = n
+    return runs
+
+
 def final_assignment(spark: SparkSession, points: DataFrame, state_dir: str, state: ClusterState) -> DataFrame:
     """(track_id, cluster_id, distance) with the distance to the final centroid."""
     members = read_membership(spark, state_dir, state)
