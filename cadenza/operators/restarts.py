@@ -13,10 +13,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.functions.vectors import element_sums, nearest_center
+from cadenza.functions.vectors import nearest_center
+from cadenza.operators.blocks import Blocks
 from cadenza.operators.centroids import SEED, Centers
 from cadenza.operators.exemplars import seed_exemplars
-from cadenza.operators.kmeans import STALLED_ROUNDS, membership_mark
+from cadenza.operators.kmeans import STALLED_ROUNDS
+from cadenza.operators.rounds import Found, k_means_round
 
 
 def _near_all(points: DataFrame, centers: dict[int, Centers]) -> DataFrame:
@@ -26,12 +28,12 @@ def _near_all(points: DataFrame, centers: dict[int, Centers]) -> DataFrame:
     return near.select(*points.columns, F.inline(F.array(*each)))
 
 
-def _moved(found: list, k: int) -> Centers:
+def _moved(found: list[Found], k: int) -> Centers:
     """Means of the clusters found; missing ones at the farthest points of others."""
-    means = {r.cluster_id: np.asarray(r["sum"], float) / r.n for r in found}
-    far = sorted((r for r in found if r.far.distance > 0), key=lambda r: (-r.far.distance, r.cluster_id))
+    means = {r.cluster_id: r.sum / r.n for r in found}
+    far = sorted((r for r in found if r.distance > 0), key=lambda r: (-r.distance, r.cluster_id))
     for cluster, r in zip([c for c in range(k) if c not in means], far):
-        means[cluster] = np.asarray(r.far.features, float)
+        means[cluster] = r.features
     ids = sorted(means)
     return Centers(ids, np.array([means[c] for c in ids]))
 
@@ -59,16 +61,11 @@ def kmeans_restarts(points: DataFrame, k: int, dim: int, starts: int = 10, seed:
     last: dict[int, dict] = {}
     errors: dict[int, float] = {}
     stalled = dict.fromkeys(active, 0)
+    packed = Blocks(points.select("track_id", "features"))
     while active:
-        far = F.max_by(F.struct("distance", "features"), F.struct("distance", -F.col("track_id")))
-        stats = (
-            _near_all(points.select("track_id", "features"), active)
-            .groupBy("start", "cluster_id")
-            .agg(F.count(F.lit(1)).alias("n"), element_sums("features", dim).alias("sum"), membership_mark().alias("members"), F.sum(F.col("distance") ** 2).alias("error"), far.alias("far"))
-            .collect()
-        )
+        stats = k_means_round(packed, active)
         for s in list(active):
-            found = sorted((r for r in stats if r.start == s), key=lambda r: r.cluster_id)
+            found = stats[s]
             members = {r.cluster_id: (r.n, r.members) for r in found}
             error = sum(r.error for r in found)
             if len(found) == k and members == last.get(s):
