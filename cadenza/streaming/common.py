@@ -39,8 +39,17 @@ def run_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start a ``foreachBatch`` query; with ``available_now`` it stops once the input is consumed."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    """Start a ``foreachBatch`` query; with ``available_now`` it stops once the input is consumed.
+
+    The streams hold no state of Spark's own, so the jobs of a micro-batch may size
+    their shuffles by its rows, which Spark turns off for streams.
+    """
+
+    def adaptive(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        handle(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(adaptive).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
