@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza.operators import comparison, discriminant, neighbors
 from cadenza.plans import clustering
@@ -42,8 +43,10 @@ def test_neighbors_over_many_blocks(spark, n, k):
 def test_far_blocks_do_not_meet(spark):
     x = np.random.default_rng(1).normal(size=(800, 4)) + 1000 * np.repeat(np.arange(8), 100)[:, None]
     points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], POINTS)
-    blocks = neighbors.pivot_blocks(spark, points, 20)
-    _, pairs = neighbors.block_meetings(spark, blocks, 5)
+    blocks = neighbors.pivot_blocks(points, 5, 20).table
+    own, other = blocks.alias("own"), blocks.alias("other")
+    near = neighbors._may_be_nearer(lambda c: F.col(f"own.{c}"), lambda c: F.col(f"other.{c}"))
+    pairs = own.join(other, near & (F.col("own.block") != F.col("other.block")))
     n = blocks.select("block").distinct().count()
     assert n > 20 and pairs.count() < n * (n - 1) / 2
 
