@@ -35,8 +35,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.hashing import seeded_hash
-from cadenza.functions.vectors import distance_to_own_center, pairwise_distances, stack_vectors
+from cadenza.functions.vectors import distance_to_own_center
 from cadenza.operators import centroids, merge
+from cadenza.operators.blocks import packed, unpacked
 from cadenza.operators.centroids import (
     SEED,
     Centers,
@@ -48,6 +49,7 @@ from cadenza.operators.centroids import (
 )
 from cadenza.operators.kmeans import kmeans, settled_labels
 from cadenza.operators.merge import merge_to_k
+from cadenza.operators.rounds import nearest
 from cadenza.session import read_if_written
 
 # The steps of a small batch are shipped to executors by value, so the tasks need
@@ -58,6 +60,9 @@ for module in (sys.modules[__name__], centroids, merge):
 # Batches of at most so many points, alone or together, take all their steps in one task.
 SMALL_BATCH_ROWS = 16_384
 
+# Columns of a batch, as :func:`cadenza.operators.blocks.unpacked` takes them.
+BATCH_SHAPES = {"track_id": (False, np.int64), "features": (True, np.float64), "_h": (False, np.int64)}
+
 SUMMARY_SCHEMA = "cluster_id int, n bigint, sum array<double>, sumsq array<double>, position array<double>"
 META_SCHEMA = "next_id int, alias_from array<int>, alias_to array<int>"
 
@@ -112,6 +117,13 @@ def _outlier_labels(ids: np.ndarray, x: np.ndarray, hashes: np.ndarray, k: int,
     return settled_labels(x, Centers(list(range(offset, offset + len(first))), x[first]))
 
 
+def _packed_batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each batch as one row of matrices."""
+    for part in parts:
+        for batch, rows in part.groupby("batch_id"):
+            yield pd.DataFrame([{"batch_id": batch} | packed(rows[list(BATCH_SHAPES)], {"track_id", "_h"})])
+
+
 def _small_batches(points: DataFrame, state: ClusterState, batch_ids: list[int], k: int, threshold: float, iterations: int) -> tuple[list[ClusterState], DataFrame]:
     """:func:`process_batch` for batches that follow each other, as one task.
 
@@ -120,15 +132,14 @@ def _small_batches(points: DataFrame, state: ClusterState, batch_ids: list[int],
     """
     start, first_id = state.clusters, state.next_id
 
-    def one(rows: pd.DataFrame, before: list[Summary], next_id: int) -> tuple[np.ndarray, list[Summary], dict[int, int]]:
-        ids, x, hashes = rows["track_id"].to_numpy(), stack_vectors(rows["features"]), rows["_h"].to_numpy()
+    def one(ids: np.ndarray, x: np.ndarray, hashes: np.ndarray, before: list[Summary], next_id: int) -> tuple[np.ndarray, list[Summary], dict[int, int]]:
         merged, owner = before, {}
         labels = np.empty(len(ids), dtype=np.int64)
         for it in range(iterations):
             ordered = sorted(merged, key=lambda s: s.cluster_id)
-            dist = pairwise_distances(x, np.array([s.centroid for s in ordered], dtype=float))
-            labels = np.array([s.cluster_id for s in ordered])[dist.argmin(axis=1)]
-            far = dist.min(axis=1) > threshold
+            at, distance = nearest(x, np.array([s.centroid for s in ordered], dtype=float))
+            labels = np.array([s.cluster_id for s in ordered])[at]
+            far = distance > threshold
             updated = {s.cluster_id: Summary(s.cluster_id, s.n, s.sum, s.sumsq, s.position) for s in before}
             for s in _summed(x[~far], labels[~far]):
                 if s.cluster_id in updated:
@@ -143,9 +154,13 @@ def _small_batches(points: DataFrame, state: ClusterState, batch_ids: list[int],
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         clusters, next_id = start, first_id
         for batch, rows in pd.concat(list(parts), ignore_index=True).groupby("batch_id", sort=True):
-            labels, clusters, owner = one(rows, clusters, next_id)
+            blocks = [unpacked(row, "", BATCH_SHAPES) for row in rows.to_dict("records")]
+            ids, x, hashes = (np.concatenate([b[c] for b in blocks]) for c in BATCH_SHAPES)
+            order = np.argsort(ids)
+            ids = ids[order]
+            labels, clusters, owner = one(ids, x[order], hashes[order], clusters, next_id)
             next_id += iterations * k
-            yield pd.DataFrame({"batch_id": batch, "track_id": rows["track_id"].to_numpy(), "cluster_id": [owner[c] for c in labels.tolist()]})
+            yield pd.DataFrame({"batch_id": batch, "track_id": ids, "cluster_id": [owner[c] for c in labels.tolist()]})
             gone = [[c for c, into in owner.items() if into == s.cluster_id] for s in clusters]
             yield pd.DataFrame({"batch_id": batch, "cluster_id": [s.cluster_id for s in clusters], "n": [s.n for s in clusters], "sum": [s.sum for s in clusters], "sumsq": [s.sumsq for s in clusters], "owned": gone})
 
@@ -156,7 +171,9 @@ def _small_batches(points: DataFrame, state: ClusterState, batch_ids: list[int],
 
     hashed = points.select("batch_id", "track_id", "features", seeded_hash(SEED, "track_id").alias("_h"))
     schema = "batch_id bigint, track_id bigint, cluster_id int, n bigint, sum array<double>, sumsq array<double>, owned array<int>"
-    found = hashed.coalesce(1).mapInPandas(aligned, schema).persist()
+    # Many tasks pack the vectors, which takes longer than the steps themselves.
+    blocks = hashed.mapInPandas(_packed_batches, "batch_id bigint, rows int, track_id binary, features binary, _h binary")
+    found = blocks.repartition(1).mapInPandas(aligned, schema).persist()
     after: dict[int, list] = {b: [] for b in batch_ids}
     for r in found.where("track_id is null").collect():
         after[r.batch_id].append(r)
