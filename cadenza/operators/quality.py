@@ -40,8 +40,11 @@ def centroids(points: DataFrame, cluster: str, dim: int) -> DataFrame:
 
 
 def with_centroid_distance(points: DataFrame, cents: DataFrame, cluster: str) -> DataFrame:
-    """Points plus ``dist`` to their own cluster's centroid."""
-    return points.join(cents, cluster).withColumn("dist", euclidean_distance("features", "centroid"))
+    """Points plus ``dist`` to their own cluster's centroid.
+
+    The centroids go to every task, so a large cluster never meets in one.
+    """
+    return points.join(F.broadcast(cents), cluster).withColumn("dist", euclidean_distance("features", "centroid"))
 
 
 def radius(points: DataFrame, cluster: str, dim: int) -> DataFrame:
