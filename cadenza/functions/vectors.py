@@ -116,6 +116,21 @@ NEAREST_SCHEMA = T.StructType(
 )
 
 
+# Rows compared with the centres at once; a batch of wide rows is never copied whole.
+ROWS_AT_ONCE = 1024
+
+
+def nearest_rows(vectors: pd.Series, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position of the nearest centre of every vector (ties to the first) and the distance."""
+    pos, distance = np.empty(len(vectors), dtype=np.int64), np.empty(len(vectors))
+    for start in range(0, len(vectors), ROWS_AT_ONCE):
+        part = slice(start, start + ROWS_AT_ONCE)
+        dist = pairwise_distances(stack_vectors(vectors.iloc[part], centers.shape[1]), centers)
+        pos[part] = np.argmin(dist, axis=1)
+        distance[part] = dist.min(axis=1)
+    return pos, distance
+
+
 def nearest_center(col: Column | str, centers: np.ndarray, center_ids: Sequence[int]) -> Column:
     """Struct ``(cluster_id, distance)`` of the nearest centre to each row.
 
@@ -127,17 +142,10 @@ def nearest_center(col: Column | str, centers: np.ndarray, center_ids: Sequence[
 
     @F.pandas_udf(NEAREST_SCHEMA)
     def _nearest(vectors: pd.Series) -> pd.DataFrame:
-        x = stack_vectors(vectors, centers.shape[1])
-        if x.shape[0] == 0:
+        if len(vectors) == 0:
             return pd.DataFrame({"cluster_id": pd.Series([], dtype="int32"), "distance": pd.Series([], dtype=float)})
-        dist = pairwise_distances(x, centers)
-        pos = np.argmin(dist, axis=1)
-        return pd.DataFrame(
-            {
-                "cluster_id": ids[pos].astype(np.int32),
-                "distance": dist[np.arange(x.shape[0]), pos],
-            }
-        )
+        pos, distance = nearest_rows(vectors, centers)
+        return pd.DataFrame({"cluster_id": ids[pos].astype(np.int32), "distance": distance})
 
     return _nearest(F.col(col) if isinstance(col, str) else col)
 

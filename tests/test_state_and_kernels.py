@@ -1,9 +1,13 @@
 """Stored state that cannot be read, and clustering kernels on made-up vectors."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.functions.vectors import nearest_rows, pairwise_distances
 from cadenza.operators import batches, centroids, current_table, hierarchy, incremental, kmeans, quality
 from cadenza.session import read_if_written
 from tests import brute
@@ -80,3 +84,18 @@ def test_ward_over_microclusters_finds_separate_groups(spark):
     x = np.vstack([np.random.default_rng(7).normal(c, 1, (30, 3)) for c in (0, 50, 120)])
     found = {r["track_id"]: r["cluster_id"] for r in hierarchy.ward_over_microclusters(vectors(spark, x), 3, 3, leaves=12).collect()}
     assert [found[i] for i in range(90)] == [0] * 30 + [1] * 30 + [2] * 30
+
+
+def test_nearest_centres_of_a_long_batch_need_little_memory():
+    x = np.random.default_rng(3).normal(size=(10_000, 200))
+    x[5] = x[7]
+    centers = x[[7, 5, 2000, 9999]]
+    vectors = pd.Series(list(x))
+    tracemalloc.start()
+    pos, distance = nearest_rows(vectors, centers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    want = pairwise_distances(x, centers)
+    assert (pos == want.argmin(axis=1)).all() and (distance == want.min(axis=1)).all()
+    assert pos[5] == pos[7] == 0 and distance[9999] == 0.0
+    assert peak < x.nbytes / 2
